@@ -102,11 +102,7 @@ def parse_changes(records: DataFrame, key_field: Column | str = "key_field") ->
     kf = F.col(key_field) if isinstance(key_field, str) else key_field
     value_text = F.col("value").cast("string")
     df = records.withColumn("_obj", _map_of("try_parse_json(cast(value AS string))"))
-    payload = F.col("_obj").getItem("payload")
-    env = (F.when(payload.isNotNull() & ~F.expr("is_variant_null(_obj['payload'])"),
-                  _map_of("_obj['payload']"))
-           .otherwise(F.col("_obj")))
-    df = df.withColumn("_env", env)
+    df = df.withColumn("_env", F.coalesce(_map_of("_obj['payload']"), F.col("_obj")))
     df = df.withColumn("op", F.expr("try_variant_get(_env['op'], '$', 'string')"))
     df = df.withColumn(
         "image", _map_of("CASE WHEN op = 'd' THEN _env['before'] ELSE _env['after'] END"))

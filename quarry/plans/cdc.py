@@ -143,7 +143,7 @@ def cdc_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (hist.groupBy("topic", "day")
             .agg(F.max("total").alias("records"),
                  F.max("lag_ms").alias("max_lag_ms"),
-                 F.min(F.when(F.col("cum") >= F.col("total") * 0.95, F.col("lag_ms"))).alias("p95_lag_ms"),
+                 F.min(F.when(F.col("cum") * 100 >= F.col("total") * 95, F.col("lag_ms"))).alias("p95_lag_ms"),
                  F.sum(F.when(F.col("lag_ms") > LATE_LAG_MS, F.col("n")).otherwise(0))
                  .alias("late_records"))
             .select("topic", "day", F.col("records").cast("bigint"), "max_lag_ms", "p95_lag_ms",
@@ -260,3 +260,190 @@ def cdc_daily_batch_merge(spark: SparkSession, tables_dir: str, day: dt.datetime
     merged.write.mode("overwrite").parquet(f"{work}/v1")
     return spark.read.parquet(f"{work}/v1").select(
         *[name for name, _ in CUSTOMERS_COLUMNS], "_cdc_op", "_cdc_ts")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------
+# An independent statement of the record rules: which records count, their key
+# text and images, and the replica built from them.
+
+COUNTING_RECORDS_CTES = """
+WITH reg AS (
+  SELECT topic, primary_key, CASE WHEN status = 'REMOVED' THEN removed_at END AS removed_at
+  FROM connections),
+raw AS (
+  SELECT r.topic, r."partition", r."offset", r."timestamp", decode(r.value) AS v,
+         coalesce(g.primary_key, 'id') AS kf, g.removed_at
+  FROM change_records r LEFT JOIN reg g ON r.topic = g.topic
+  WHERE r.value IS NOT NULL),
+js AS (SELECT *, CASE WHEN json_valid(v) THEN CAST(v AS JSON) END AS j FROM raw),
+env AS (
+  SELECT *, CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN NULL
+                 WHEN json_type(j, '$.payload') = 'OBJECT' THEN json_extract(j, '$.payload')
+                 ELSE j END AS e
+  FROM js),
+ops AS (SELECT *, json_extract_string(e, '$.op') AS op FROM env),
+imgs AS (
+  SELECT *, CASE WHEN op = 'd' THEN json_extract(e, '$.before') ELSE json_extract(e, '$.after') END AS img0
+  FROM ops),
+keyed AS (
+  SELECT *, CASE WHEN json_type(img0) = 'OBJECT' THEN img0 END AS img,
+         CASE WHEN json_type(img0) = 'OBJECT'
+              THEN json_extract_string(img0, '$."' || kf || '"') END AS key,
+         CAST(json_extract(e, '$.ts_ms') AS BIGINT) AS event_ts_ms,
+         CAST(json_extract(e, '$.source.ts_ms') AS BIGINT) AS source_ts_ms
+  FROM imgs),
+classified AS (
+  SELECT *, CASE WHEN e IS NULL THEN 'malformed'
+                 WHEN op IS NULL OR op NOT IN ('c', 'u', 'd', 'r') THEN 'unknown_op'
+                 WHEN img IS NULL OR key IS NULL THEN 'missing_key' END AS reason
+  FROM keyed),
+counting AS (SELECT * FROM classified WHERE reason IS NULL)"""
+
+COUNTING_RECORDS_SQL = COUNTING_RECORDS_CTES + """
+SELECT DISTINCT topic, "partition", "offset", op, key, source_ts_ms, event_ts_ms,
+       CAST(len(json_keys(img)) AS INTEGER) AS image_fields
+FROM counting"""
+
+QUARANTINE_SQL = COUNTING_RECORDS_CTES + """
+SELECT DISTINCT topic, "partition", "offset", reason, v AS value_text
+FROM classified WHERE reason IS NOT NULL"""
+
+LATEST_CHANGE_PER_KEY_SQL = COUNTING_RECORDS_CTES + """
+SELECT topic, key, "offset", op, event_ts_ms FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) AS rn
+  FROM counting) WHERE rn = 1"""
+
+TOPIC_TABLE_MAPPING_SQL = """
+SELECT t.topic,
+       coalesce(c.target_namespace, 'cdc_namespace') AS target_namespace,
+       coalesce(c.target_table, CASE WHEN len(string_split(t.topic, '.')) >= 3
+                                     THEN string_split(t.topic, '.')[-1] ELSE t.topic END) AS target_table,
+       coalesce(c.primary_key, 'id') AS primary_key,
+       c.topic IS NOT NULL AS registered,
+       coalesce(c.status <> 'REMOVED', true) AS active
+FROM (SELECT DISTINCT topic FROM change_records) t LEFT JOIN connections c ON t.topic = c.topic"""
+
+ACTIVE_TOPIC_FILTER_SQL = """
+WITH recs AS (
+  SELECT DISTINCT r.topic, r."partition", r."offset", r."timestamp",
+         CASE WHEN c.status = 'REMOVED' THEN c.removed_at END AS removed_at
+  FROM change_records r LEFT JOIN connections c ON r.topic = c.topic)
+SELECT topic, count(*) AS records,
+       count(*) - count(*) FILTER (WHERE removed_at IS NOT NULL AND "timestamp" >= removed_at) AS processed,
+       count(*) FILTER (WHERE removed_at IS NOT NULL AND "timestamp" >= removed_at) AS dropped
+FROM recs GROUP BY topic"""
+
+BATCH_AUDIT_SQL = COUNTING_RECORDS_CTES + """
+SELECT a.topic, a.records_in, coalesce(b.valid_events, 0) AS valid_events,
+       coalesce(b.unique_keys, 0) AS unique_keys,
+       coalesce(b.valid_events, 0) - coalesce(b.unique_keys, 0) AS duplicates_removed
+FROM (SELECT topic, count(*) AS records_in FROM change_records GROUP BY topic) a
+LEFT JOIN (SELECT topic, count(*) AS valid_events, count(DISTINCT key) AS unique_keys
+           FROM counting GROUP BY topic) b ON a.topic = b.topic"""
+
+LAG_PROFILE_SQL = COUNTING_RECORDS_CTES + """,
+lags AS (
+  SELECT DISTINCT topic, "partition", "offset", CAST("timestamp" AS DATE) AS day,
+         epoch_ms("timestamp") - event_ts_ms AS lag_ms
+  FROM counting),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY topic, day ORDER BY lag_ms
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_or_below,
+         count(*) OVER (PARTITION BY topic, day) AS total
+  FROM lags)
+SELECT topic, day, count(*) AS records, max(lag_ms) AS max_lag_ms,
+       min(CASE WHEN at_or_below * 100 >= total * 95 THEN lag_ms END) AS p95_lag_ms,
+       count(*) FILTER (WHERE lag_ms > 30000) AS late_records
+FROM ranked GROUP BY topic, day"""
+
+HOT_KEYS_SQL = COUNTING_RECORDS_CTES + """
+SELECT topic, CAST(rnk AS INTEGER) AS rank, key, changes FROM (
+  SELECT topic, key, count(*) AS changes,
+         row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, key ASC) AS rnk
+  FROM (SELECT DISTINCT topic, "partition", "offset", key FROM counting)
+  GROUP BY topic, key) WHERE rnk <= 5"""
+
+_DUCK_TYPES = {"bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN", "string": "VARCHAR"}
+
+
+def replica_sql(topic: str, columns: list[tuple[str, str]], record_filter: str = "TRUE",
+                fill_absent: bool = True) -> str:
+    """DuckDB SQL of one topic's replica: winner by highest offset, absent
+    fields from the latest image since the last delete (or only the
+    winner's image when ``fill_absent`` is false)."""
+    names = ", ".join(f"('{name}')" for name, _ in columns)
+    if fill_absent:
+        source = """
+  SELECT t.key, f.name, arg_max(json_extract(t.img, '$."' || f.name || '"'), (t."offset", t."partition")) AS val
+  FROM t JOIN fields f ON json_extract(t.img, '$."' || f.name || '"') IS NOT NULL
+  LEFT JOIN ld ON t.key = ld.key
+  WHERE t.op <> 'd' AND (ld.ldo IS NULL OR t."offset" > ld.ldo)
+  GROUP BY t.key, f.name"""
+    else:
+        source = """
+  SELECT w.key, f.name, json_extract(w.img, '$."' || f.name || '"') AS val
+  FROM win w JOIN fields f ON json_extract(w.img, '$."' || f.name || '"') IS NOT NULL"""
+    picks = ",\n       ".join(
+        f"TRY_CAST(json_extract_string(max(CASE WHEN v.name = '{name}' THEN v.val END), '$') "
+        f"AS {_DUCK_TYPES[dtype]}) AS {name}" for name, dtype in columns)
+    return COUNTING_RECORDS_CTES + f""",
+t AS (SELECT * FROM counting
+      WHERE topic = '{topic}' AND (removed_at IS NULL OR "timestamp" < removed_at) AND ({record_filter})),
+win AS (SELECT key, op, event_ts_ms, img FROM (
+          SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn
+          FROM t) WHERE rn = 1),
+ld AS (SELECT key, max("offset") AS ldo FROM t WHERE op = 'd' GROUP BY key),
+fields AS (SELECT * FROM (VALUES {names}) f(name)),
+vals AS ({source})
+SELECT {picks},
+       w.op AS _cdc_op, w.event_ts_ms AS _cdc_ts
+FROM win w JOIN vals v ON w.key = v.key
+WHERE w.op <> 'd'
+GROUP BY w.key, w.op, w.event_ts_ms"""
+
+
+CUSTOMERS_REPLICA_SQL = replica_sql(CUSTOMERS_TOPIC, CUSTOMERS_COLUMNS)
+PRODUCTS_REPLICA_SQL = replica_sql(PRODUCTS_TOPIC, PRODUCTS_COLUMNS)
+INVOICES_REPLICA_SQL = replica_sql(INVOICES_TOPIC, INVOICES_COLUMNS)
+ACCOUNTS_REPLICA_SQL = replica_sql(ACCOUNTS_TOPIC, ACCOUNTS_COLUMNS)
+STOCK_LEVELS_REPLICA_SQL = replica_sql(STOCK_LEVELS_TOPIC, STOCK_LEVELS_COLUMNS)
+CUSTOMERS_SNAPSHOT_SQL = replica_sql(CUSTOMERS_TOPIC, CUSTOMERS_COLUMNS, "op = 'r'", fill_absent=False)
+CUSTOMERS_AS_OF_SQL = replica_sql(CUSTOMERS_TOPIC, CUSTOMERS_COLUMNS,
+                                  "\"timestamp\" <= TIMESTAMP '2026-03-15 12:00:00'")
+CUSTOMERS_BEFORE_MARCH_17_SQL = replica_sql(CUSTOMERS_TOPIC, CUSTOMERS_COLUMNS,
+                                            "\"timestamp\" < TIMESTAMP '2026-03-17 00:00:00'")
+
+CUSTOMER_STATUS_COUNTS_SQL = f"""
+SELECT status, count(id) AS customers FROM ({CUSTOMERS_REPLICA_SQL}) GROUP BY status"""
+
+INVOICE_TOTALS_SQL = f"""
+SELECT currency, count(*) AS invoices, sum(amount) AS total_amount,
+       coalesce(sum(amount) FILTER (WHERE paid = false), 0) AS unpaid_amount
+FROM ({INVOICES_REPLICA_SQL}) GROUP BY currency"""
+
+LIVE_WINNERS_CTES = COUNTING_RECORDS_CTES + """,
+applied AS (SELECT * FROM counting WHERE removed_at IS NULL OR "timestamp" < removed_at),
+winners AS (
+  SELECT topic, key, op, event_ts_ms FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM applied) WHERE rn = 1),
+targets AS (
+  SELECT t.topic,
+         coalesce(c.target_namespace, 'cdc_namespace') || '.' ||
+         coalesce(c.target_table, CASE WHEN len(string_split(t.topic, '.')) >= 3
+                                       THEN string_split(t.topic, '.')[-1] ELSE t.topic END) AS target_table
+  FROM (SELECT DISTINCT topic FROM winners) t LEFT JOIN connections c ON t.topic = c.topic)"""
+
+REPLICA_ROW_COUNTS_SQL = LIVE_WINNERS_CTES + """
+SELECT g.target_table, count(*) FILTER (WHERE w.op <> 'd') AS live_rows,
+       count(*) FILTER (WHERE w.op = 'd') AS deleted_keys,
+       max(CASE WHEN w.op <> 'd' THEN w.event_ts_ms END) AS max_cdc_ts
+FROM winners w JOIN targets g ON w.topic = g.topic GROUP BY g.target_table"""
+
+LIVE_REPLICA_KEYS_SQL = LIVE_WINNERS_CTES + """
+SELECT g.target_table, w.key, w.op AS _cdc_op, w.event_ts_ms AS _cdc_ts
+FROM winners w JOIN targets g ON w.topic = g.topic WHERE w.op <> 'd'"""
+
+LANDED_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(key) AS key_text, decode(value) AS value_text
+FROM change_records"""

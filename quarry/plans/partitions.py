@@ -70,3 +70,21 @@ def partition_pruned_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.read.parquet(path)
     wanted = table.where(pt.month_partition_filter("date_month", "date", PRUNE_LOW, PRUNE_HIGH))
     return wanted.drop("date_month")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------
+
+CARDINALITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       count(*) AS row_count,
+       (count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)) / count(*) AS ratio
+FROM purchases""" for c in ("product", "region", "customer_email", "note"))
+
+PURCHASES_ROWS_SQL = "SELECT * FROM purchases"
+
+PURCHASES_WITH_MONTH_SQL = """
+SELECT *, CAST(date_trunc('month', date) AS DATE) AS date_month FROM purchases"""
+
+PURCHASES_MARCH_10_16_SQL = """
+SELECT * FROM purchases WHERE date >= DATE '2026-03-10' AND date <= DATE '2026-03-16'"""

@@ -287,3 +287,78 @@ def table_stats(spark: SparkSession, path: str) -> DataFrame:
 
 def table_row_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_stats(spark, table_path(tables_dir, "purchases"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------
+# Each constant states the result of the job of the same theme independently
+# of the request compiler; tests compare the two.
+
+PRODUCT_PRICE_SUMMARY_SQL = """
+SELECT product, avg(price) AS avg_price, sum(quantity) AS total_qty, count(id) AS row_count
+FROM purchases GROUP BY product ORDER BY avg_price DESC NULLS LAST"""
+
+REGION_QUANTITY_SUMMARY_SQL = """
+SELECT region, avg(price) AS avg_price, sum(quantity) AS total_qty, count(id) AS n
+FROM purchases GROUP BY region ORDER BY total_qty DESC NULLS LAST"""
+
+GLOBAL_PRICE_RANGE_SQL = """
+SELECT min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price FROM purchases"""
+
+PRODUCT_LIKE_PREFIX_SQL = """
+SELECT id, product, price FROM purchases WHERE product LIKE 'Lap%'"""
+
+NULL_REGION_COUNT_SQL = "SELECT count(*) AS n FROM purchases WHERE region IS NULL"
+
+FILLED_REGION_COUNT_SQL = "SELECT count(*) AS n FROM purchases WHERE region IS NOT NULL"
+
+PRODUCT_NOT_LAPTOP_COUNT_SQL = "SELECT count(*) AS n FROM purchases WHERE product <> 'Laptop'"
+
+QUANTITY_AT_LEAST_18_SQL = """
+SELECT quantity, count(*) AS n FROM purchases WHERE quantity >= 18 GROUP BY quantity"""
+
+PRICE_DISPERSION_BY_REGION_SQL = """
+SELECT region, stddev_samp(price) AS price_sd, var_samp(price) AS price_var
+FROM purchases GROUP BY region"""
+
+DAILY_ROW_COUNTS_SQL = """
+SELECT date, count(*) AS n FROM purchases GROUP BY date ORDER BY date NULLS FIRST"""
+
+PRODUCT_UNITS_SQL = """
+SELECT product AS item, sum(quantity) AS units FROM purchases GROUP BY product"""
+
+PRODUCT_REGION_ROWS_SQL = "SELECT product, region FROM purchases"
+
+CHANNEL_OVER_1000_SQL = """
+SELECT id, meta.channel AS channel, price FROM purchases WHERE price > 1000"""
+
+MULTI_KEY_SORT_TOP_SQL = """
+SELECT id, region, price FROM purchases
+ORDER BY region ASC NULLS FIRST, price DESC NULLS LAST, id ASC NULLS FIRST LIMIT 1000"""
+
+UNALIASED_AGGREGATES_SQL = "SELECT sum(price) AS price, max(quantity) AS quantity FROM purchases"
+
+ZERO_QUANTITY_ROWS_SQL = "SELECT id, quantity FROM purchases WHERE quantity = 0"
+
+DELIVERY_BATCHES_SQL = """
+WITH r AS (SELECT id, price FROM purchases WHERE price > 500),
+     numbered AS (SELECT row_number() OVER (ORDER BY price DESC, id ASC) - 1 AS position, id, price FROM r),
+     total AS (SELECT count(*) AS c FROM r)
+SELECT position,
+       CASE WHEN (SELECT c FROM total) > 1000 THEN CAST(position // 500 AS INTEGER) END AS batch_index,
+       id, price
+FROM numbered"""
+
+FULL_SCAN_EVENTS_SQL = """
+WITH n AS (SELECT count(*) AS c FROM purchases),
+     b AS (SELECT range AS batch_index FROM range(0, (SELECT CAST(ceil(c / 500.0) AS BIGINT) FROM n)))
+SELECT 'inline' AS event_type, CAST(NULL AS INTEGER) AS batch_index, CAST(c AS INTEGER) AS row_count,
+       CAST(NULL AS INTEGER) AS total_batches, c AS total_rows FROM n WHERE c <= 1000
+UNION ALL
+SELECT 'metadata', NULL, NULL, NULL, NULL FROM n WHERE c > 1000
+UNION ALL
+SELECT 'batch', CAST(batch_index AS INTEGER), CAST(least(500, c - batch_index * 500) AS INTEGER), NULL, NULL
+FROM b, n WHERE c > 1000
+UNION ALL
+SELECT 'complete', NULL, NULL, CAST(ceil(c / 500.0) AS INTEGER), c FROM n WHERE c > 1000"""
+
+EXPORT_ROWS_SQL = "SELECT id, product, price, date FROM purchases WHERE price > 1000"
