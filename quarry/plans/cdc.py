@@ -344,7 +344,7 @@ LEFT JOIN (SELECT topic, count(*) AS valid_events, count(DISTINCT key) AS unique
 LAG_PROFILE_SQL = COUNTING_RECORDS_CTES + """,
 lags AS (
   SELECT DISTINCT topic, "partition", "offset", CAST("timestamp" AS DATE) AS day,
-         epoch_ms("timestamp") - event_ts_ms AS lag_ms
+         epoch_us("timestamp") // 1000 - event_ts_ms AS lag_ms
   FROM counting),
 ranked AS (
   SELECT *, count(*) OVER (PARTITION BY topic, day ORDER BY lag_ms
