@@ -88,6 +88,30 @@ def _map_of(expr: str) -> Column:
     return F.expr(f"try_variant_get({expr}, '$', 'map<string,variant>')")
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` through a one-row generator.
+
+    Filters on the new columns cannot be pushed below a generator, so each
+    expensive expression (the JSON parse above all) is evaluated once per
+    record instead of once per reference in pushed-down predicates.
+    """
+    item = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(item)))
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than cores.
+
+    Parsing is CPU-bound; a few large input files would otherwise parse on a
+    few cores.  Inputs that already have enough partitions (any large table)
+    are left untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_changes(records: DataFrame, key_field: Column | str = "key_field") -> DataFrame:
     """Parse envelopes and classify every record.
 
@@ -100,24 +124,25 @@ def parse_changes(records: DataFrame, key_field: Column | str = "key_field") ->
     ``counts``.
     """
     kf = F.col(key_field) if isinstance(key_field, str) else key_field
-    value_text = F.col("value").cast("string")
-    df = records.withColumn("_obj", _map_of("try_parse_json(cast(value AS string))"))
-    df = df.withColumn("_env", F.coalesce(_map_of("_obj['payload']"), F.col("_obj")))
-    df = df.withColumn("op", F.expr("try_variant_get(_env['op'], '$', 'string')"))
-    df = df.withColumn(
-        "image", _map_of("CASE WHEN op = 'd' THEN _env['before'] ELSE _env['after'] END"))
-    df = df.withColumn("_kf", kf)
-    df = df.withColumn("key", F.expr("try_variant_get(image[_kf], '$', 'string')"))
-    df = df.withColumn("event_ts_ms", F.expr("try_variant_get(_env['ts_ms'], '$', 'bigint')"))
-    df = df.withColumn("source_ts_ms", F.expr("try_variant_get(_env['source'], '$.ts_ms', 'bigint')"))
+    df = _once(records, _obj=_map_of("try_parse_json(cast(value AS string))"))
+    df = _once(df, _env=F.coalesce(_map_of("_obj['payload']"), F.col("_obj"))).drop("_obj")
+    df = _once(df,
+               op=F.expr("try_variant_get(_env['op'], '$', 'string')"),
+               event_ts_ms=F.expr("try_variant_get(_env['ts_ms'], '$', 'bigint')"),
+               source_ts_ms=F.expr("try_variant_get(_env['source'], '$.ts_ms', 'bigint')"),
+               _env_ok=F.col("_env").isNotNull(),
+               _before=F.col("_env").getItem("before"),
+               _after=F.col("_env").getItem("after")).drop("_env")
+    df = _once(df, image=_map_of("CASE WHEN op = 'd' THEN _before ELSE _after END")).drop("_before", "_after")
+    df = _once(df.drop("key"), key=F.try_variant_get(F.col("image").getItem(kf), "$", "string"))
+    value_text = F.col("value").isNotNull()
     valid_op = F.col("op").isin(*VALID_OPS)
-    reason = (F.when(value_text.isNull(), F.lit(None).cast("string"))
-              .when(F.col("_env").isNull(), F.lit("malformed"))
+    reason = (F.when(~value_text, F.lit(None).cast("string"))
+              .when(~F.col("_env_ok"), F.lit("malformed"))
               .when(F.col("op").isNull() | ~valid_op, F.lit("unknown_op"))
               .when(F.col("image").isNull() | F.col("key").isNull(), F.lit("missing_key")))
-    df = df.withColumn("reason", reason)
-    df = df.withColumn("counts", value_text.isNotNull() & F.col("reason").isNull())
-    return df.drop("_obj", "_env", "_kf")
+    df = df.withColumn("reason", reason).drop("_env_ok")
+    return df.withColumn("counts", value_text & F.col("reason").isNull())
 
 
 def counting_changes(parsed: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ def parsed_changes(spark: SparkSession, tables_dir: str, distinct: bool = False,
     recs = change_records(spark, tables_dir) if records is None else records
     if distinct:
         recs = recs.dropDuplicates(ch.RECORD_KEY)
+    else:
+        recs = ch.spread_for_parsing(recs)
     return ch.parse_changes(ch.registry_columns(recs, connections(spark, tables_dir)))
 
 
