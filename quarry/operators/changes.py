@@ -134,7 +134,7 @@ def parse_changes(records: DataFrame, key_field: Column | str = "key_field") ->
                _before=F.col("_env").getItem("before"),
                _after=F.col("_env").getItem("after")).drop("_env")
     df = _once(df, image=_map_of("CASE WHEN op = 'd' THEN _before ELSE _after END")).drop("_before", "_after")
-    df = _once(df.drop("key"), key=F.try_variant_get(F.col("image").getItem(kf), "$", "string"))
+    df = _once(df.drop("key"), key=F.try_variant_get(F.col("image")[kf], "$", "string"))
     value_text = F.col("value").isNotNull()
     valid_op = F.col("op").isin(*VALID_OPS)
     reason = (F.when(~value_text, F.lit(None).cast("string"))

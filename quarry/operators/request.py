@@ -210,11 +210,18 @@ def validation_reason(req: QueryRequest, schema: T.StructType) -> str | None:
     return None
 
 
-def _column_type(df: DataFrame, name: str) -> T.DataType:
-    return df.select(F.col(name)).schema.fields[0].dataType
+def column_types(schema: T.StructType, prefix: str = "") -> dict[str, T.DataType]:
+    """Type of every top-level column and dotted struct-field path."""
+    types: dict[str, T.DataType] = {}
+    for f in schema.fields:
+        types[prefix + f.name] = f.dataType
+        if isinstance(f.dataType, T.StructType):
+            types.update(column_types(f.dataType, f"{prefix}{f.name}."))
+    return types
 
 
-def filter_predicate(df: DataFrame, item: FilterItem) -> Column:
+def filter_predicate(df: DataFrame, item: FilterItem,
+                     types: dict[str, T.DataType] | None = None) -> Column:
     """Boolean column for one filter entry (see ``quarry.functions.lenient``)."""
     col = F.col(item.column)
     op = item.operator
@@ -222,7 +229,8 @@ def filter_predicate(df: DataFrame, item: FilterItem) -> Column:
         return col.isNull()
     if op == "IS NOT NULL":
         return col.isNotNull()
-    dtype = _column_type(df, item.column)
+    types = types if types is not None else column_types(df.schema)
+    dtype = types.get(item.column) or df.select(col).schema.fields[0].dataType
     if op == "LIKE":
         if item.value is None:
             raise RequestError("invalid_value", "LIKE needs a non-null pattern")
@@ -267,14 +275,24 @@ def aggregate_column(item: SelectItem) -> Column:
     raise RequestError("unknown_aggregation", f"unknown aggregation {agg!r}")
 
 
-def apply_filters(df: DataFrame, req: QueryRequest, on_unknown: str = "raise") -> DataFrame:
+def combined_predicate(df: DataFrame, req: QueryRequest, on_unknown: str = "raise",
+                       types: dict[str, T.DataType] | None = None) -> Column | None:
+    """All filters of ``req`` as one AND-ed condition (None when there are none)."""
+    types = types if types is not None else column_types(df.schema)
+    cond = None
     for item in req.filters:
         if item.operator not in OPERATORS:
             if on_unknown == "skip":
                 continue
             raise RequestError("unknown_operator", f"unknown filter operator {item.operator!r}")
-        df = df.filter(filter_predicate(df, item))
-    return df
+        pred = filter_predicate(df, item, types)
+        cond = pred if cond is None else cond & pred
+    return cond
+
+
+def apply_filters(df: DataFrame, req: QueryRequest, on_unknown: str = "raise") -> DataFrame:
+    cond = combined_predicate(df, req, on_unknown)
+    return df if cond is None else df.filter(cond)
 
 
 def shape_rows(df: DataFrame, req: QueryRequest) -> DataFrame:

@@ -176,6 +176,26 @@ def replica_state(spark: SparkSession, tables_dir: str, topic: str | None = None
     return rp.latest_state(ch.counting_changes(parsed), fill_absent)
 
 
+REPLICAS = {
+    "customers_replica": (CUSTOMERS_TOPIC, CUSTOMERS_COLUMNS),
+    "products_replica": (PRODUCTS_TOPIC, PRODUCTS_COLUMNS),
+    "invoices_replica": (INVOICES_TOPIC, INVOICES_COLUMNS),
+    "accounts_replica": (ACCOUNTS_TOPIC, ACCOUNTS_COLUMNS),
+    "stock_levels_replica": (STOCK_LEVELS_TOPIC, STOCK_LEVELS_COLUMNS),
+}
+
+
+def all_replicas(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every published replica from one parse and one state aggregation.
+
+    The state of all topics is persisted once; each replica is a filter and
+    a typed projection of it.
+    """
+    state = replica_state(spark, tables_dir).persist()
+    return {name: rp.typed_rows(state.where(F.col("topic") == topic), columns)
+            for name, (topic, columns) in REPLICAS.items()}
+
+
 def _replica(topic: str, columns: list[tuple[str, str]]):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return rp.typed_rows(replica_state(spark, tables_dir, topic), columns)

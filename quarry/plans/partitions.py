@@ -37,14 +37,9 @@ def partition_column_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     ascending name order.
     """
     tables = [("purchases", _purchases(spark, tables_dir))]
-    for name, job in [("customers_replica", cdc.customers_replica),
-                      ("products_replica", cdc.products_replica),
-                      ("invoices_replica", cdc.invoices_replica),
-                      ("accounts_replica", cdc.accounts_replica),
-                      ("stock_levels_replica", cdc.stock_levels_replica)]:
-        df = job(spark, tables_dir)
+    for name, df in cdc.all_replicas(spark, tables_dir).items():
         cols = sorted(c for c in df.columns if c not in ("_cdc_op", "_cdc_ts"))
-        tables.append((name, df.select(*cols).persist()))
+        tables.append((name, df.select(*cols)))
     rows = [pt.choose_partition(df, name) for name, df in tables]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, transform string, reason string")

@@ -10,15 +10,15 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import delivery
 from quarry.operators.request import (
-    DELIVERY_BATCH_ROWS, INLINE_ROW_LIMIT, RequestError, parse_request, result_size,
-    run_request, validation_reason)
-from quarry.session import new_work_dir
+    DELIVERY_BATCH_ROWS, INLINE_ROW_LIMIT, RequestError, column_types, combined_predicate,
+    effective_limit, parse_request, run_request, validation_reason)
+from quarry.session import new_work_dir, ship_library
 from quarry.sources.tables import load_table, table_path
 
 SELECT_ALL_LIMIT = {"source": "proj_alpha.purchases", "select": [{"column": "*"}], "limit": 100}
@@ -161,6 +161,7 @@ def validate_requests(requests: DataFrame, table_schema: T.StructType) -> DataFr
     request passes validation exactly when it can be compiled.
     """
     schema_json = table_schema.json()
+    ship_library()
 
     def check(batches):
         schema = T.StructType.fromJson(json.loads(schema_json))
@@ -183,29 +184,81 @@ def query_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_requests(requests, _purchases(spark, tables_dir).schema)
 
 
-def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 64) -> DataFrame:
+def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) -> DataFrame:
     """Result size and delivery mode of every valid request.
 
-    Each request is its own plan (different filters, keys and aggregates);
-    the plans are built on the driver from the request text, streamed with
-    ``toLocalIterator`` so the driver holds one chunk of requests at a time,
-    and run as unions of ``chunk`` one-row count plans over the cached table.
+    Requests are streamed from the validated request table with
+    ``toLocalIterator`` and answered ``chunk`` at a time, each chunk in one
+    pass over the cached table:
+
+    * without grouping, a request's size is ``least(count_if(filters),
+      limit)`` (a global aggregate is always one row): one count column per
+      request in a single aggregation;
+    * with group keys, every row emits ``(request, key tuple)`` for the
+      grouped requests whose filters it passes; map-side partial aggregation
+      reduces that to distinct keys before the shuffle, and the distinct
+      keys are counted per request.
+
+    A request that cannot run (a LIKE without a pattern) gives no row.
     """
+    spark = table.sparkSession
     checked = validate_requests(requests, table.schema).where("valid")
     valid = checked.join(requests.select("request_id", "request"), "request_id")
     table = table.persist()
+    types = column_types(table.schema)
     parts: list[DataFrame] = []
-    pending: list[DataFrame] = []
+    plain: list[tuple[int, Column, int | None]] = []
+    grouped: list[tuple[int, Column, list[str], int | None]] = []
+
+    def capped(n: Column, limit: int | None) -> Column:
+        return (F.least(n, F.lit(limit)) if limit else n).cast("bigint")
+
+    def flush_plain() -> None:
+        if plain:
+            counts = table.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, cond, _) in enumerate(plain)])
+            rows = [F.struct(F.lit(rid).cast("bigint").alias("request_id"),
+                             capped(F.col(f"r{i}"), limit).alias("total_rows"))
+                    for i, (rid, _, limit) in enumerate(plain)]
+            parts.append(counts.select(F.inline(F.array(*rows))))
+            plain.clear()
+
+    def flush_grouped() -> None:
+        if grouped:
+            items = [F.when(cond, F.struct(F.lit(rid).cast("bigint").alias("request_id"),
+                                           F.to_json(F.struct(*[F.col(k).alias(f"k{j}") for j, k in enumerate(keys)]),
+                                                     {"ignoreNullFields": "false"}).alias("k")))
+                     for rid, cond, keys, _ in grouped]
+            emitted = table.select(F.explode(F.array(*items)).alias("e")).where(F.col("e").isNotNull())
+            counts = (emitted.select("e.request_id", "e.k").distinct()
+                      .groupBy("request_id").agg(F.count(F.lit(1)).alias("n")))
+            wanted = spark.createDataFrame([(rid, limit) for rid, _, _, limit in grouped],
+                                           "request_id bigint, lim bigint")
+            parts.append(wanted.join(counts, "request_id", "left").select(
+                "request_id",
+                F.when(F.col("lim").isNotNull(), F.least(F.coalesce("n", F.lit(0)), F.col("lim")))
+                .otherwise(F.coalesce("n", F.lit(0))).cast("bigint").alias("total_rows")))
+            grouped.clear()
+
     for row in valid.select("request_id", "request").toLocalIterator():
         req = parse_request(row["request"])
-        pending.append(result_size(table, req).select(
-            F.lit(row["request_id"]).cast("bigint").alias("request_id"), "total_rows"))
-        if len(pending) == chunk:
-            parts.append(_union_all(pending))
-            pending = []
-    if pending:
-        parts.append(_union_all(pending))
-    spark = table.sparkSession
+        try:
+            cond = combined_predicate(table, req, types=types)
+        except RequestError:
+            continue
+        cond = F.lit(True) if cond is None else cond
+        limit = effective_limit(req)
+        if req.aggregates and req.group_by:
+            grouped.append((row["request_id"], cond, list(req.group_by), limit))
+        elif req.aggregates:
+            plain.append((row["request_id"], F.lit(True), 1))
+        else:
+            plain.append((row["request_id"], cond, limit))
+        if len(plain) >= chunk:
+            flush_plain()
+        if len(grouped) >= chunk:
+            flush_grouped()
+    flush_plain()
+    flush_grouped()
     sizes = _union_all(parts) if parts else spark.createDataFrame(
         [], "request_id bigint, total_rows bigint")
     batched = F.col("total_rows") > INLINE_ROW_LIMIT

@@ -39,6 +39,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def ship_library() -> None:
+    """Serialize this library's functions by value inside Python UDFs.
+
+    Arrow UDFs reference helpers of this package; pickling them by value lets
+    Python workers run them without the package being installed next to
+    every executor.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if package not in getattr(ship_library, "_done", set()):
+        cloudpickle.register_pickle_by_value(package)
+        ship_library._done = {package}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
 
