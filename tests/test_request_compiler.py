@@ -137,3 +137,25 @@ def test_global_numbering_across_partitions(spark):
     assert events[("complete", None)].total_batches == 5 and events[("batch", 4)].row_count == 345
     small = delivery.with_batches(delivery.number_rows(df.limit(10), [F.col("id").asc()]))
     assert all(r.batch_index is None for r in small.collect())
+
+
+def test_execution_sizes_equal_compiled_plans(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/purchases.parquet")
+    requests = spark.read.parquet(f"{sf001}/query_requests.parquet")
+    got = {r.request_id: r.total_rows for r in execute_requests(table, requests).collect()}
+    valid = {r.request_id for r in validate_requests(requests, table.schema).collect() if r.valid}
+    expected = {}
+    for r in requests.collect():
+        if r.request_id not in valid:
+            continue
+        req = parse_request(r.request)
+        try:
+            out = run_request(table, {"select": [{"column": s.column, "aggregation": s.aggregation,
+                                                  "as": s.alias} for s in req.select],
+                                      "filters": [{"column": f.column, "operator": f.operator,
+                                                   "value": f.value} for f in req.filters],
+                                      "groupBy": list(req.group_by), "limit": req.limit})
+        except RequestError:
+            continue
+        expected[r.request_id] = out.count()
+    assert got == expected and len(got) > 5
