@@ -43,11 +43,46 @@ def _position() -> Column:
     return F.struct(F.col("offset").alias("offset"), F.col("partition").alias("partition"))
 
 
+KIND_FLAGS = ("has_int", "has_frac", "has_str", "has_bool", "has_nested", "has_value", "has_other")
+
+
+def _kind_flags(value: Column) -> dict[str, Column]:
+    """0/1 flags describing one variant value (see ``infer_fields``)."""
+    t = F.schema_of_variant(value)
+    known = (t.isin("VOID", "BIGINT", "STRING", "BOOLEAN", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+             | t.startswith("OBJECT") | t.startswith("ARRAY"))
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, 1).otherwise(0)
+
+    return {"has_int": flag(t == "BIGINT"),
+            "has_frac": flag(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")),
+            "has_str": flag(t == "STRING"),
+            "has_bool": flag(t == "BOOLEAN"),
+            "has_nested": flag(t.startswith("OBJECT") | t.startswith("ARRAY")),
+            "has_value": flag(t != "VOID"),
+            "has_other": flag(~known)}
+
+
+def type_from_flags() -> Column:
+    """Replica type from aggregated value-kind flags."""
+    numeric_only = (F.col("has_str") + F.col("has_bool") + F.col("has_nested") + F.col("has_other")) == 0
+    only_bool = (F.col("has_bool") == 1) & (F.col("has_int") + F.col("has_frac") + F.col("has_str")
+                                            + F.col("has_nested") + F.col("has_other") == 0)
+    return (F.when(F.col("has_value") == 0, "string")
+            .when(numeric_only & (F.col("has_frac") == 1), "double")
+            .when(numeric_only & (F.col("has_int") == 1), "bigint")
+            .when(only_bool, "boolean")
+            .otherwise("string"))
+
+
 def change_entries(counting: DataFrame) -> DataFrame:
     """Level-1 entries from counting parsed changes (see module docstring).
 
     Columns: topic, key, field (null for the record-level entry), at
-    (position struct), last (struct op, ts, value), last_delete (position).
+    (position struct), last (struct op, ts, value), last_delete (position),
+    and the value-kind flags of every value seen for the field (so replica
+    column types follow from the entries alone).
     """
     field_items = F.expr(
         "CASE WHEN op = 'd' THEN array() ELSE "
@@ -57,12 +92,15 @@ def change_entries(counting: DataFrame) -> DataFrame:
     exploded = counting.select(
         "topic", "key", "op", "event_ts_ms", _position().alias("pos"),
         F.explode(F.concat(record_item, field_items)).alias("item"))
+    flags = _kind_flags(F.col("item.value"))
     return (exploded
             .groupBy("topic", "key", F.col("item.field").alias("field"))
             .agg(F.max("pos").alias("at"),
                  F.max_by(F.struct(F.col("op").alias("op"), F.col("event_ts_ms").alias("ts"),
                                    F.col("item.value").alias("value")), F.col("pos")).alias("last"),
-                 F.max(F.when(F.col("op") == "d", F.col("pos"))).alias("last_delete")))
+                 F.max(F.when(F.col("op") == "d", F.col("pos"))).alias("last_delete"),
+                 *[F.max(F.when(F.col("item.field").isNotNull(), expr)).alias(name)
+                   for name, expr in flags.items()]))
 
 
 def combine_entries(entries: DataFrame) -> DataFrame:
@@ -70,7 +108,16 @@ def combine_entries(entries: DataFrame) -> DataFrame:
     return (entries.groupBy(*ENTRY_KEY)
             .agg(F.max("at").alias("at"),
                  F.max_by("last", "at").alias("last"),
-                 F.max("last_delete").alias("last_delete")))
+                 F.max("last_delete").alias("last_delete"),
+                 *[F.max(name).alias(name) for name in KIND_FLAGS]))
+
+
+def entry_field_types(entries: DataFrame) -> DataFrame:
+    """Per (topic, field): replica type and first position, from entries."""
+    fields = entries.where(F.col("field").isNotNull())
+    return (fields.groupBy("topic", F.col("field").alias("column_name"))
+            .agg(*[F.max(name).alias(name) for name in KIND_FLAGS], F.min("at").alias("first_seen"))
+            .select("topic", "column_name", type_from_flags().alias("data_type"), "first_seen"))
 
 
 def entries_state(entries: DataFrame, fill_absent: bool = True) -> DataFrame:
@@ -135,31 +182,10 @@ def infer_fields(counting: DataFrame) -> DataFrame:
     """
     kinds = counting.select(
         "topic", _position().alias("pos"), F.explode(F.map_entries("image")).alias("e"))
-    kinds = kinds.select("topic", "pos", F.col("e.key").alias("column_name"),
-                         F.expr("schema_of_variant(e.value)").alias("t"))
-    t = F.col("t")
-
-    def flag(cond: Column) -> Column:
-        return F.max(F.when(cond, 1).otherwise(0))
-
-    agg = kinds.groupBy("topic", "column_name").agg(
-        flag(t == "BIGINT").alias("has_int"),
-        flag(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")).alias("has_frac"),
-        flag(t == "STRING").alias("has_str"),
-        flag(t == "BOOLEAN").alias("has_bool"),
-        flag(t.startswith("OBJECT") | t.startswith("ARRAY")).alias("has_nested"),
-        flag(~t.isin("VOID")).alias("has_value"),
-        flag(~(t.isin("VOID", "BIGINT", "STRING", "BOOLEAN") | t.startswith("DECIMAL")
-               | t.isin("DOUBLE", "FLOAT") | t.startswith("OBJECT") | t.startswith("ARRAY"))).alias("has_other"),
-        F.min("pos").alias("first_seen"))
-    numeric_only = (F.col("has_str") + F.col("has_bool") + F.col("has_nested") + F.col("has_other")) == 0
-    data_type = (F.when(F.col("has_value") == 0, "string")
-                 .when(numeric_only & (F.col("has_frac") == 1), "double")
-                 .when(numeric_only & (F.col("has_int") == 1), "bigint")
-                 .when((F.col("has_bool") == 1) & (F.col("has_int") + F.col("has_frac") + F.col("has_str")
-                                                   + F.col("has_nested") + F.col("has_other") == 0), "boolean")
-                 .otherwise("string"))
-    return agg.select("topic", "column_name", data_type.alias("data_type"), "first_seen")
+    flags = _kind_flags(F.col("e.value"))
+    agg = (kinds.groupBy("topic", F.col("e.key").alias("column_name"))
+           .agg(*[F.max(expr).alias(name) for name, expr in flags.items()], F.min("pos").alias("first_seen")))
+    return agg.select("topic", "column_name", type_from_flags().alias("data_type"), "first_seen")
 
 
 def replica_columns(fields: DataFrame, topic: str, key_field: str) -> list[tuple[str, str]]:

@@ -55,6 +55,8 @@ class ReplicaStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._metas: dict[str, dict] | None = None
+        self._bases: dict[str, int] | None = None
 
     # -- small metadata rows (JSON text written with Spark) ------------------------
     def _read_json(self, path: str) -> dict | None:
@@ -71,15 +73,24 @@ class ReplicaStore:
     def table_dir(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
-    def meta(self, table: str) -> dict | None:
-        return self._read_json(f"{self.table_dir(table)}/_meta")
-
-    def tables(self) -> list[str]:
+    def _read_all(self, name: str) -> list[dict]:
+        """Every ``tables/*/<name>`` JSON row, in one read (the store has one writer)."""
         try:
-            rows = self.spark.read.parquet(f"{self.root}/_log").select("target").distinct().collect()
+            rows = self.spark.read.text(f"{self.root}/tables/*/{name}").collect()
         except PySparkException:
             return []
-        return sorted(r["target"] for r in rows)
+        return [json.loads(r[0]) for r in rows]
+
+    def metas(self) -> dict[str, dict]:
+        if self._metas is None:
+            self._metas = {m["table"]: m for m in self._read_all("_meta")}
+        return self._metas
+
+    def meta(self, table: str) -> dict | None:
+        return self.metas().get(table)
+
+    def tables(self) -> list[str]:
+        return sorted(self.metas())
 
     # -- ownership -------------------------------------------------------------------
     def claim(self, checkpoint: str, rebuild: bool = False) -> None:
@@ -95,8 +106,12 @@ class ReplicaStore:
 
     # -- writes ---------------------------------------------------------------------------
     def write_batch(self, entries: DataFrame, batch_id: int) -> None:
-        """Entries with a ``target`` column; replaces this batch's earlier write."""
-        (entries.repartition("target").write.mode("overwrite").partitionBy("target")
+        """Entries with a ``target`` column; replaces this batch's earlier write.
+
+        Every write task writes its own share of each table's entries, so a
+        table holding most changes is still written in parallel.
+        """
+        (entries.write.mode("overwrite").partitionBy("target")
          .parquet(f"{self.root}/_log/batch_id={batch_id}"))
 
     def write_quarantine(self, records: DataFrame, batch_id: int) -> None:
@@ -133,15 +148,17 @@ class ReplicaStore:
                     known[name][1] = _widen(known[name][1], dtype)
                     changed = True
             if changed:
-                self._write_json(f"{self.table_dir(table)}/_meta", {
-                    "table": table, "key": key, "columns": cols,
-                    "audit": [["_cdc_op", "string"], ["_cdc_ts", "bigint"]],
-                    "created_batch": batch_id if meta is None else meta["created_batch"]})
+                new_meta = {"table": table, "key": key, "columns": cols,
+                            "audit": [["_cdc_op", "string"], ["_cdc_ts", "bigint"]],
+                            "created_batch": batch_id if meta is None else meta["created_batch"]}
+                self._write_json(f"{self.table_dir(table)}/_meta", new_meta)
+                self.metas()[table] = new_meta
 
     # -- reads ------------------------------------------------------------------------------
     def base_version(self, table: str) -> int | None:
-        ptr = self._read_json(f"{self.table_dir(table)}/_base")
-        return None if ptr is None else int(ptr["version"])
+        if self._bases is None:
+            self._bases = {b["table"]: int(b["version"]) for b in self._read_all("_base")}
+        return self._bases.get(table)
 
     def log_entries(self, table: str | None = None) -> DataFrame:
         log = self.spark.read.parquet(f"{self.root}/_log")
@@ -153,7 +170,7 @@ class ReplicaStore:
         log = self.log_entries(table)
         if as_of is not None:
             log = log.where(F.col("batch_id") <= as_of)
-        cols = [*rp.ENTRY_KEY, "at", "last", "last_delete"]
+        cols = [*rp.ENTRY_KEY, "at", "last", "last_delete", *rp.KIND_FLAGS]
         if base_v is not None and (as_of is None or base_v <= as_of):
             base = self.spark.read.parquet(f"{self.table_dir(table)}/base/v={base_v}").select(*cols)
             return base.unionByName(log.where(F.col("batch_id") > base_v).select(*cols))
@@ -185,7 +202,7 @@ class ReplicaStore:
                 parts.append(self.entries(table).withColumn("target", F.lit(table)))
         folded = {t for t in tables if self.base_version(t) is not None}
         log = self.log_entries().where(~F.col("target").isin(*folded)) if folded else self.log_entries()
-        entries = log.select("target", *rp.ENTRY_KEY, "at", "last", "last_delete")
+        entries = log.select("target", *rp.ENTRY_KEY, "at", "last", "last_delete", *rp.KIND_FLAGS)
         for p in parts:
             entries = entries.unionByName(p)
         combined = (entries.groupBy("target", *rp.ENTRY_KEY)
@@ -232,7 +249,9 @@ class ReplicaStore:
                     self._write_json(f"{frozen}/_done", {"version": tagged})
         folded = rp.combine_entries(self.entries(table, as_of=version))
         folded.write.mode("overwrite").parquet(f"{self.table_dir(table)}/base/v={version}")
-        self._write_json(f"{self.table_dir(table)}/_base", {"version": version})
+        self._write_json(f"{self.table_dir(table)}/_base", {"table": table, "version": version})
+        self.base_version(table)
+        self._bases[table] = version
         return version
 
 
@@ -282,9 +301,10 @@ class ReplicationJob:
         target_map = {r["topic"]: (r["target"], r["primary_key"]) for r in targets.collect()}
         if target_map:
             entries = rp.change_entries(counting).join(
-                broadcast_if_small(targets.select("topic", "target")), "topic")
+                broadcast_if_small(targets.select("topic", "target")), "topic").persist()
             self.store.write_batch(entries, batch_id)
-            self.store.ensure_tables(rp.infer_fields(counting).collect(), target_map, batch_id)
+            self.store.ensure_tables(rp.entry_field_types(entries).collect(), target_map, batch_id)
+            entries.unpersist()
         parsed.unpersist()
         registry.unpersist()
         batch.unpersist()
