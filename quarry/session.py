@@ -15,14 +15,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a session without a configured shared folder records its private one
+# (Spark refuses to change ``spark.checkpoint.dir`` on a running session).
+PRIVATE_ROOT_CONF = "quarry.work.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared working folder of this session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared working folder of this session.
+
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder; only when neither is set is a private folder created, recorded
+    in the session (so later jobs share it) and made the checkpoint folder.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(PRIVATE_ROOT_CONF, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(PRIVATE_ROOT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
