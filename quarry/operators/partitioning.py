@@ -12,8 +12,10 @@ Choice rule for a table:
 3. otherwise no partitioning.
 
 Cardinalities are measured in one aggregation pass: an approximate
-(HyperLogLog) count rules out clearly high-cardinality columns, and exact
-distinct counts are taken only for the columns that could still qualify.
+(HyperLogLog sketch) count rules out clearly high-cardinality columns, and
+exact distinct counts are taken only for the columns that could still
+qualify, so the shuffle of distinct values never carries an e-mail or
+free-text column of a large table.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ MAX_CATEGORIES = 1000
 MAX_RATIO = 0.1
 NO_CHOICE_REASON = "No temporal or categorical columns detected"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+HLL_LG_K = 16
 
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -62,10 +65,17 @@ def exact_cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
         (F.col("s.distinct_values") / F.col("row_count")).cast("double").alias("ratio"))
 
 
-def approx_cardinality(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """Per column: HyperLogLog estimate of distinct non-null values and exact rows, one pass."""
+def approx_cardinality(df: DataFrame, columns: list[str], lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per column: HyperLogLog estimate of distinct non-null values and exact rows, one pass.
+
+    Uses Spark's DataSketches HLL aggregate (``2**lg_k`` buckets; relative
+    standard error about ``1.04 / sqrt(2**lg_k)``, 0.4% at the default).
+    Its sketch is an object buffer merged once per task, so the cost is one
+    scan with no per-query code-generation overhead.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_a{i}") for i, c in enumerate(columns)]
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`"), lg_k)).alias(f"_a{i}")
+        for i, c in enumerate(columns)]
     one = df.agg(*aggs)
     stack = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_a{i}").cast("bigint").alias("distinct_estimate"))
@@ -84,8 +94,9 @@ def choose_partition(df: DataFrame, table_name: str) -> tuple[str, str | None, s
     if strings:
         approx = {r["column_name"]: (r["distinct_estimate"], r["row_count"])
                   for r in approx_cardinality(df, strings).collect()}
-        # HLL at rsd 1% is far inside a 10% margin; only columns near or below
-        # the limits get an exact count.
+        # The sketch's 0.4% standard error is far inside a 10% margin (25
+        # standard errors); only columns near or below the limits get an
+        # exact count.
         maybe = [c for c in strings
                  if approx[c][0] < MAX_CATEGORIES * 1.1 and approx[c][0] < MAX_RATIO * approx[c][1] * 1.1 + 1]
         qualified = set()

@@ -185,15 +185,16 @@ REPLICAS = {
 }
 
 
-def all_replicas(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def all_replicas_with_state(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Every published replica from one parse and one state aggregation.
 
-    The state of all topics is persisted once; each replica is a filter and
-    a typed projection of it.
+    The state of all topics is persisted once and returned too, so the
+    caller can release it; each replica is a filter and a typed projection
+    of it.
     """
     state = replica_state(spark, tables_dir).persist()
-    return {name: rp.typed_rows(state.where(F.col("topic") == topic), columns)
-            for name, (topic, columns) in REPLICAS.items()}
+    return ({name: rp.typed_rows(state.where(F.col("topic") == topic), columns)
+             for name, (topic, columns) in REPLICAS.items()}, state)
 
 
 def _replica(topic: str, columns: list[tuple[str, str]]):

@@ -34,13 +34,23 @@ def partition_column_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition choice for purchases and every replica table.
 
     Replica tables are profiled without their audit columns, with columns in
-    ascending name order.
+    ascending name order.  The replicas share one persisted state, released
+    at the end; the tables are profiled by concurrent Spark jobs, since each
+    profile is a single small aggregation.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    replicas, state = cdc.all_replicas_with_state(spark, tables_dir)
     tables = [("purchases", _purchases(spark, tables_dir))]
-    for name, df in cdc.all_replicas(spark, tables_dir).items():
+    for name, df in replicas.items():
         cols = sorted(c for c in df.columns if c not in ("_cdc_op", "_cdc_ts"))
         tables.append((name, df.select(*cols)))
-    rows = [pt.choose_partition(df, name) for name, df in tables]
+    try:
+        state.count()  # fill the cache once, before concurrent readers
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            rows = list(pool.map(lambda t: pt.choose_partition(t[1], t[0]), tables))
+    finally:
+        state.unpersist()
     return spark.createDataFrame(
         rows, "table_name string, column_name string, transform string, reason string")
 
