@@ -189,7 +189,8 @@ def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) ->
 
     Requests are streamed from the validated request table with
     ``toLocalIterator`` and answered ``chunk`` at a time, each chunk in one
-    pass over the cached table:
+    scan of the table (only the columns the chunk's requests use are read,
+    so no copy of the table is cached):
 
     * without grouping, a request's size is ``least(count_if(filters),
       limit)`` (a global aggregate is always one row): one count column per
@@ -204,7 +205,6 @@ def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) ->
     spark = table.sparkSession
     checked = validate_requests(requests, table.schema).where("valid")
     valid = checked.join(requests.select("request_id", "request"), "request_id")
-    table = table.persist()
     types = column_types(table.schema)
     parts: list[DataFrame] = []
     plain: list[tuple[int, Column, int | None]] = []
