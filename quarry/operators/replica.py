@@ -188,6 +188,36 @@ def infer_fields(counting: DataFrame) -> DataFrame:
     return agg.select("topic", "column_name", type_from_flags().alias("data_type"), "first_seen")
 
 
+def daily_field_types(counting: DataFrame) -> DataFrame:
+    """Per (topic, field, day): the field's replica type as of the end of the day.
+
+    The value-kind flags of each field are aggregated per broker day (one row
+    per topic, field and day after map-side pre-aggregation); a running max
+    over each field's days gives the flags, hence the type (``infer_fields``
+    rule), of everything seen up to that day.  Also returns the type as of
+    the field's previous day with values (null on its first day) and the
+    topic's first day.  Columns: topic, column_name, day, data_type,
+    previous_type, topic_first_day.
+    """
+    from pyspark.sql.window import Window
+
+    kinds = counting.select("topic", F.to_date("timestamp").alias("day"),
+                            F.explode(F.map_entries("image")).alias("e"))
+    flags = _kind_flags(F.col("e.value"))
+    per_day = (kinds.groupBy("topic", F.col("e.key").alias("column_name"), "day")
+               .agg(*[F.max(expr).alias(name) for name, expr in flags.items()]))
+    upto = (Window.partitionBy("topic", "column_name").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = per_day.select("topic", "column_name", "day",
+                             *[F.max(name).over(upto).alias(name) for name in KIND_FLAGS])
+    typed = running.select("topic", "column_name", "day", type_from_flags().alias("data_type"))
+    by_day = Window.partitionBy("topic", "column_name").orderBy("day")
+    return typed.select(
+        "topic", "column_name", "day", "data_type",
+        F.lag("data_type").over(by_day).alias("previous_type"),
+        F.min("day").over(Window.partitionBy("topic")).alias("topic_first_day"))
+
+
 def replica_columns(fields: DataFrame, topic: str, key_field: str) -> list[tuple[str, str]]:
     """Ordered (name, type) columns of one topic's replica: key first, then by
     first appearance.  ``fields`` is the (small) output of ``infer_fields``."""

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from quarry.operators import changes as ch
 from quarry.operators import replica as rp
 from quarry.operators.request import run_request
-from quarry.session import new_work_dir
+from quarry.session import broadcast_if_small, new_work_dir
 from quarry.sources.tables import load_table
 
 CUSTOMERS_TOPIC = "cdc.public.customers"
@@ -161,6 +161,59 @@ def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("topic", F.col("rank").cast("int"), "key", "changes"))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records per topic, broker day and reason, with one example.
+
+    Records are parsed where they lie; only quarantined ones are reduced to
+    one row per record position (redeliveries are copies), so the shuffle
+    carries the few bad records, never the whole change stream.  The
+    example is the group's lowest (partition, offset), a record a producer
+    team can fetch directly.
+    """
+    bad = (parsed_changes(spark, tables_dir).where(F.col("reason").isNotNull())
+           .select("topic", "partition", "offset", "timestamp", "reason")
+           .dropDuplicates(ch.RECORD_KEY))
+    return (bad.groupBy("topic", F.to_date("timestamp").alias("day"), "reason")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.min(F.struct("partition", "offset")).alias("ex"))
+            .select("topic", "day", "reason", "records",
+                    F.col("ex.partition").alias("example_partition"),
+                    F.col("ex.offset").alias("example_offset")))
+
+
+def schema_drift(counting: DataFrame) -> DataFrame:
+    """Per topic and broker day, the replica columns that were added or re-typed.
+
+    A column is ``added`` on the day it first carries a value after the
+    topic's first day; it is ``retyped`` on a day its type as of that day
+    differs from its type the day before (bigint widened to double, a mix
+    falling back to string).  The initial schema is not drift.  Columns:
+    topic, day, column_name, change, old_type, new_type.
+    """
+    daily = rp.daily_field_types(counting)
+    change = (F.when(F.col("previous_type").isNull() & (F.col("day") > F.col("topic_first_day")), "added")
+              .when(F.col("previous_type") != F.col("data_type"), "retyped"))
+    return daily.select("topic", "day", "column_name", change.alias("change"),
+                        F.col("previous_type").alias("old_type"),
+                        F.col("data_type").alias("new_type")).where(F.col("change").isNotNull())
+
+
+def replica_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns each replica table gained or re-typed, per broker day.
+
+    Uses the records replication applies (counting, not dropped by a
+    removed connection) and the replica type rule of schema inference, so
+    operators see drift before readers of the replicas do.
+    """
+    counting = ch.counting_changes(ch.drop_removed(parsed_changes(spark, tables_dir)))
+    drift = schema_drift(counting)
+    topics = change_records(spark, tables_dir).select("topic").distinct()
+    targets = broadcast_if_small(ch.topic_targets(topics, connections(spark, tables_dir)))
+    return (drift.join(targets, "topic")
+            .select(F.concat_ws(".", "target_namespace", "target_table").alias("target_table"),
+                    "day", "column_name", "change", "old_type", "new_type"))
+
+
 # -- replicas ---------------------------------------------------------------------
 
 def replica_state(spark: SparkSession, tables_dir: str, topic: str | None = None,
@@ -331,6 +384,15 @@ QUARANTINE_SQL = COUNTING_RECORDS_CTES + """
 SELECT DISTINCT topic, "partition", "offset", reason, v AS value_text
 FROM classified WHERE reason IS NOT NULL"""
 
+QUARANTINE_SUMMARY_SQL = COUNTING_RECORDS_CTES + """,
+bad AS (
+  SELECT DISTINCT topic, "partition", "offset", CAST("timestamp" AS DATE) AS day, reason
+  FROM classified WHERE reason IS NOT NULL)
+SELECT topic, day, reason, count(*) AS records,
+       arg_min("partition", ("partition", "offset")) AS example_partition,
+       arg_min("offset", ("partition", "offset")) AS example_offset
+FROM bad GROUP BY topic, day, reason"""
+
 LATEST_CHANGE_PER_KEY_SQL = COUNTING_RECORDS_CTES + """
 SELECT topic, key, "offset", op, event_ts_ms FROM (
   SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) AS rn

@@ -10,6 +10,7 @@ from quarry.plans import cdc
 CASES = [
     ("change_envelope_parse", cdc.change_envelope_parse, cdc.COUNTING_RECORDS_SQL, ()),
     ("cdc_quarantine", cdc.cdc_quarantine, cdc.QUARANTINE_SQL, ()),
+    ("quarantine_summary", cdc.quarantine_summary, cdc.QUARANTINE_SUMMARY_SQL, ()),
     ("latest_change_per_key", cdc.latest_change_per_key, cdc.LATEST_CHANGE_PER_KEY_SQL, ()),
     ("topic_table_mapping", cdc.topic_table_mapping, cdc.TOPIC_TABLE_MAPPING_SQL, ()),
     ("active_topic_filter", cdc.active_topic_filter, cdc.ACTIVE_TOPIC_FILTER_SQL, ()),
@@ -48,3 +49,13 @@ def test_schema_inference_types(spark, sf001):
     assert rows[("cdc.billing.invoices", "paid")] == "boolean"
     assert rows[("cdc.billing.invoices", "invoice_no")] == "string"
     assert rows[("cdc.inventory.stock_levels", "id")] == "bigint"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_schema_drift_reports_late_column(spark, folder):
+    from conftest import DATA_DIR
+    rows = cdc.replica_schema_drift_report(spark, f"{DATA_DIR}/{folder}").collect()
+    keys = {(r.target_table, r.column_name, r.change) for r in rows}
+    assert ("crm.customers", "tier", "added") in keys
+    tier = next(r for r in rows if r.column_name == "tier")
+    assert str(tier.day) == "2026-03-13" and tier.old_type is None and tier.new_type == "string"

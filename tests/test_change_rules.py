@@ -166,3 +166,88 @@ def test_nested_values_render_as_json(spark):
     rows = [(T, 0, 1, env("c", after={"id": 1, "name": [{"a": 1}, {"b": []}], "price": None}))]
     out = state_rows(spark, rows, COLS)
     assert json.loads(out[1]["name"]) == [{"a": 1}, {"b": []}]
+
+
+def _kind(value) -> str:
+    if value is None:
+        return "void"
+    if isinstance(value, bool):
+        return "bool"
+    if isinstance(value, int):
+        return "int"
+    if isinstance(value, float):
+        return "frac"
+    if isinstance(value, str):
+        return "str"
+    return "nested"
+
+
+def _type_of(kinds: set[str]) -> str:
+    seen = kinds - {"void"}
+    if not seen:
+        return "string"
+    if seen <= {"int", "frac"}:
+        return "double" if "frac" in seen else "bigint"
+    if seen == {"bool"}:
+        return "boolean"
+    return "string"
+
+
+def brute_force_drift(rows, day_of):
+    """Drift by replaying counting records day by day in plain Python."""
+    images: dict[int, list[dict]] = {}
+    for topic, _, off, value in rows:
+        try:
+            e = json.loads(value)
+        except (TypeError, ValueError):
+            continue
+        e = e.get("payload", e) if isinstance(e, dict) else None
+        if not isinstance(e, dict) or e.get("op") not in ("c", "u", "d", "r"):
+            continue
+        img = e.get("before") if e["op"] == "d" else e.get("after")
+        if not isinstance(img, dict) or img.get("id") is None:
+            continue
+        images.setdefault(day_of(off), []).append(img)
+    kinds: dict[str, set[str]] = {}
+    out = set()
+    for n, day in enumerate(sorted(images)):
+        before = {f: _type_of(k) for f, k in kinds.items()}
+        for img in images[day]:
+            for f, v in img.items():
+                kinds.setdefault(f, set()).add(_kind(v))
+        for f, k in kinds.items():
+            now = _type_of(k)
+            if f not in before and n > 0:
+                out.add((day, f, "added", None, now))
+            elif f in before and before[f] != now:
+                out.add((day, f, "retyped", before[f], now))
+    return out
+
+
+def test_schema_drift_matches_brute_force(spark):
+    import datetime as dt
+
+    from quarry.plans import cdc
+
+    day = 24 * 60  # record offsets are minutes after 2026-03-01
+    # Made-up change records; a few are malformed or lack a key on purpose.
+    rows = [
+        (T, 0, 1, env("c", after={"id": 1, "price": 5, "note": None})),
+        (T, 0, 2, env("c", after={"id": 2, "price": 7})),
+        (T, 0, day + 1, env("u", after={"id": 1, "price": 5.5, "color": "red"})),
+        (T, 0, day + 2, '{"op": "c", "after": {"id": 3, "price": "x"'),
+        (T, 0, day + 3, env("c", after={"id": None, "flag": True})),
+        (T, 0, 2 * day + 1, env("u", after={"id": 2, "price": "n/a", "note": 3}, wrap=True)),
+        (T, 0, 3 * day + 1, env("d", before={"id": 2, "flag": True})),
+        (T, 0, 3 * day + 2, env("x", after={"id": 9, "other": 1})),
+        (T, 0, 3 * day + 3, None),
+    ]
+    counting = ch.counting_changes(ch.drop_removed(parsed(spark, rows)))
+    got = {(r.day, r.column_name, r.change, r.old_type, r.new_type)
+           for r in cdc.schema_drift(counting).collect()}
+    start = dt.date(2026, 3, 1)
+    expected = brute_force_drift(rows, lambda off: start + dt.timedelta(days=off // day))
+    assert got == expected
+    assert (start + dt.timedelta(days=1), "price", "retyped", "bigint", "double") in got
+    assert (start + dt.timedelta(days=2), "note", "retyped", "string", "bigint") in got
+    assert (start + dt.timedelta(days=3), "flag", "added", None, "boolean") in got
