@@ -240,9 +240,12 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str,
 
     When the batch has at most ``broadcast_rows`` keys it is broadcast, so the
     target is streamed once and never shuffled; otherwise both sides shuffle
-    on the key.
+    on the key.  The batch state and the set of its keys already in the
+    target are checkpointed to the shared folder first, so the size checks
+    and the joins read them instead of recomputing them (and a lost executor
+    does not send the merge back to the raw changes).
     """
-    from quarry.session import broadcast_if_small
+    from quarry.session import broadcast_if_small, cut_lineage
 
     key_type = dict(columns)[key]
     batch = changes.select(
@@ -250,7 +253,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str,
         F.col("key").alias("_key_text"), "op", "cdc_ts", "values",
         F.col("last_delete").isNotNull().alias("_reset"))
     batch = batch.withColumn(key, F.coalesce(F.col("_k0"), F.col("_key_text").cast(key_type))).drop("_k0", "_key_text")
-    batch = broadcast_if_small(batch, broadcast_rows)
+    batch = broadcast_if_small(cut_lineage(batch), broadcast_rows)
     target_cols = [c for c in target.columns if c not in ("_cdc_op", "_cdc_ts")]
     all_cols = target_cols + [name for name, _ in columns if name not in target_cols]
     types = dict(columns)
@@ -273,8 +276,8 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str,
     updated = matched.where(F.col("b.op").isNotNull() & (F.col("b.op") != "d")).select(
         *[(F.col(f"b.`{key}`") if c == key else merged_value(c)).alias(c) for c in all_cols],
         F.col("b.op").alias("_cdc_op"), F.col("b.cdc_ts").alias("_cdc_ts"))
-    existing_keys = target.select(F.col(key).alias("_ek")).join(
-        batch.select(F.col(key).alias("_ek")), "_ek", "left_semi")
+    existing_keys = cut_lineage(target.select(F.col(key).alias("_ek")).join(
+        batch.select(F.col(key).alias("_ek")), "_ek", "left_semi"))
     inserts = (batch.where(F.col("op") != "d")
                .join(broadcast_if_small(existing_keys, broadcast_rows),
                      F.col(key) == F.col("_ek"), "left_anti")
