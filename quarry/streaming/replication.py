@@ -264,8 +264,8 @@ def file_change_stream(spark: SparkSession, folder: str, schema: T.StructType,
                        glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Change records arriving as Parquet files in ``folder`` as a stream.
 
-    The same job reads a broker stream (``readStream.format("kafka")``) when
-    the connector is installed; only the source differs.
+    ``broker_change_stream`` reads the same columns from a broker when the
+    connector is installed; the replication job is the same for both.
     """
     reader = spark.readStream.schema(schema)
     if glob:
@@ -275,6 +275,43 @@ def file_change_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+CHANGE_TOPIC_PATTERN = r"cdc\..*"
+
+
+class MissingSourceError(RuntimeError):
+    """The Spark session has no connector for a stream source."""
+
+
+def broker_change_stream(spark: SparkSession, bootstrap_servers: str,
+                         topic_pattern: str = CHANGE_TOPIC_PATTERN,
+                         max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Change records from a Kafka-compatible broker as a stream.
+
+    Subscribes by pattern, so topics created while the stream runs are
+    picked up without a restart; starts from the earliest offsets and keeps
+    going when old offsets were removed by retention.  The columns are the
+    broker's (key, value, topic, partition, offset, timestamp,
+    timestampType), the same as ``file_change_stream``.  Needs the
+    ``spark-sql-kafka`` connector on the session's class path.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribePattern", topic_pattern)
+              .option("startingOffsets", "earliest")
+              .option("failOnDataLoss", "false"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    try:
+        return reader.load()
+    except PySparkException as exc:
+        if "kafka" in str(exc).lower():
+            raise MissingSourceError(
+                "no Kafka source is installed in this Spark session (add the "
+                "spark-sql-kafka package to read a broker); file_change_stream reads "
+                "the same records from files") from None
+        raise
+
+
 class ReplicationJob:
     """foreachBatch writer maintaining every replica of a change stream."""
 

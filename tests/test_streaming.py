@@ -115,3 +115,13 @@ def test_landing_lands_each_record_once(spark, scratch, sf001):
     again = spark.read.parquet(f"{scratch}/landed")
     assert again.count() == landed.count()
     assert again.groupBy("topic", "partition", "offset").count().where(F.col("count") > 1).count() == 0
+
+
+def test_broker_stream_without_connector_fails_clearly(spark):
+    from quarry.streaming.replication import MissingSourceError, broker_change_stream
+    try:
+        stream = broker_change_stream(spark, "localhost:9092")
+    except MissingSourceError as exc:
+        assert "Kafka" in str(exc)
+    else:
+        assert stream.columns[:3] == ["key", "value", "topic"]
