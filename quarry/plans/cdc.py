@@ -54,33 +54,37 @@ def connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "connections")
 
 
-def parsed_changes(spark: SparkSession, tables_dir: str, distinct: bool = False,
-                   records: DataFrame | None = None) -> DataFrame:
+def parsed_changes(spark: SparkSession, tables_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Records with registry columns and parsed envelopes.
 
-    ``distinct=True`` keeps one copy per (topic, partition, offset) first; the
-    shuffle is keyed on the record position, so it has no hot partition.
-    Replica building does not need it: redeliveries are identical and the
+    Redeliveries are identical copies of a record, so they parse to
+    identical rows.  Reports that count records once per (topic, partition,
+    offset) therefore parse first, where the records lie, and drop copies
+    after projecting the few columns they need: the shuffle never carries
+    the raw envelopes.  Replica building needs no de-duplication at all: the
     latest-entry aggregation is idempotent.
     """
     recs = change_records(spark, tables_dir) if records is None else records
-    if distinct:
-        recs = recs.dropDuplicates(ch.RECORD_KEY)
-    else:
-        recs = ch.spread_for_parsing(recs)
-    return ch.parse_changes(ch.registry_columns(recs, connections(spark, tables_dir)))
+    return ch.parse_changes(ch.registry_columns(ch.spread_for_parsing(recs),
+                                                connections(spark, tables_dir)))
+
+
+def _once_per_record(df: DataFrame) -> DataFrame:
+    """One row per record position (copies of a record are identical)."""
+    return df.dropDuplicates(ch.RECORD_KEY)
 
 
 # -- record-level reports --------------------------------------------------------
 
 def change_envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = ch.counting_changes(parsed_changes(spark, tables_dir, distinct=True))
-    return parsed.select("topic", "partition", "offset", "op", "key", "source_ts_ms",
-                         "event_ts_ms", F.size("image").cast("int").alias("image_fields"))
+    parsed = ch.counting_changes(parsed_changes(spark, tables_dir))
+    return _once_per_record(parsed.select(
+        "topic", "partition", "offset", "op", "key", "source_ts_ms",
+        "event_ts_ms", F.size("image").cast("int").alias("image_fields")))
 
 
 def cdc_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.quarantine(parsed_changes(spark, tables_dir, distinct=True))
+    return _once_per_record(ch.quarantine(parsed_changes(spark, tables_dir)))
 
 
 def cdc_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,11 +135,11 @@ def cdc_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spark pre-aggregates map-side, followed by a running count over the
     histogram rows only - never over the records of a day.
     """
-    counting = ch.counting_changes(parsed_changes(spark, tables_dir, distinct=True))
+    counting = ch.counting_changes(parsed_changes(spark, tables_dir))
     ts_type = counting.schema["timestamp"].dataType
-    lags = counting.select(
-        "topic", F.to_date("timestamp").alias("day"),
-        (ch.epoch_millis("timestamp", ts_type) - F.col("event_ts_ms")).alias("lag_ms"))
+    lags = _once_per_record(counting.select(
+        "topic", "partition", "offset", F.to_date("timestamp").alias("day"),
+        (ch.epoch_millis("timestamp", ts_type) - F.col("event_ts_ms")).alias("lag_ms")))
     hist = lags.groupBy("topic", "day", "lag_ms").agg(F.count(F.lit(1)).alias("n"))
     day = Window.partitionBy("topic", "day")
     running = Window.partitionBy("topic", "day").orderBy("lag_ms").rowsBetween(
@@ -153,8 +157,9 @@ def cdc_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counting = ch.counting_changes(parsed_changes(spark, tables_dir, distinct=True))
-    per_key = counting.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("changes"))
+    counting = ch.counting_changes(parsed_changes(spark, tables_dir))
+    records = _once_per_record(counting.select("topic", "partition", "offset", "key"))
+    per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("changes"))
     rank = Window.partitionBy("topic").orderBy(F.col("changes").desc(), F.col("key").asc())
     return (per_key.withColumn("rank", F.row_number().over(rank))
             .where(F.col("rank") <= HOT_KEYS_PER_TOPIC)
@@ -170,9 +175,8 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     example is the group's lowest (partition, offset), a record a producer
     team can fetch directly.
     """
-    bad = (parsed_changes(spark, tables_dir).where(F.col("reason").isNotNull())
-           .select("topic", "partition", "offset", "timestamp", "reason")
-           .dropDuplicates(ch.RECORD_KEY))
+    bad = _once_per_record(parsed_changes(spark, tables_dir).where(F.col("reason").isNotNull())
+                           .select("topic", "partition", "offset", "timestamp", "reason"))
     return (bad.groupBy("topic", F.to_date("timestamp").alias("day"), "reason")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min(F.struct("partition", "offset")).alias("ex"))
