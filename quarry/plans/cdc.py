@@ -41,6 +41,8 @@ STOCK_LEVELS_COLUMNS = [("id", "bigint"), ("sku", "string"), ("warehouse", "stri
                         ("on_hand", "bigint"), ("reserved", "bigint"), ("updated_at", "bigint")]
 
 LATE_LAG_MS = 30_000
+# Lag chunk of the running count behind the exact lag percentile.
+LAG_CHUNK_MS = 4096
 HOT_KEYS_PER_TOPIC = 5
 AS_OF_TIME = dt.datetime(2026, 3, 15, 12, 0, 0)
 MERGE_DAY = dt.datetime(2026, 3, 16)
@@ -131,21 +133,33 @@ def cdc_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visibility delay per topic and day, with an exact 95th percentile.
 
-    The percentile is computed from a (topic, day, lag) histogram, which
-    Spark pre-aggregates map-side, followed by a running count over the
-    histogram rows only - never over the records of a day.
+    The percentile comes from a (topic, day, lag) histogram, which Spark
+    pre-aggregates map-side, and a chunked running count over it: lags are
+    grouped in chunks of ``LAG_CHUNK_MS``; a running sum over each day's
+    chunk totals gives the count before every chunk, and a running sum
+    inside each chunk completes the cumulative count.  No window ever holds
+    more than one day's chunks or one chunk's distinct lags, however many
+    records or distinct lags a day has.
     """
     counting = ch.counting_changes(parsed_changes(spark, tables_dir))
     ts_type = counting.schema["timestamp"].dataType
     lags = _once_per_record(counting.select(
         "topic", "partition", "offset", F.to_date("timestamp").alias("day"),
         (ch.epoch_millis("timestamp", ts_type) - F.col("event_ts_ms")).alias("lag_ms")))
-    hist = lags.groupBy("topic", "day", "lag_ms").agg(F.count(F.lit(1)).alias("n"))
+    # A missing lag sorts before every other, as nulls do in the running count.
+    chunk = F.coalesce(F.floor(F.col("lag_ms") / LAG_CHUNK_MS), F.lit(-(2 ** 63)))
+    hist = (lags.groupBy("topic", "day", "lag_ms").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("chunk", chunk))
     day = Window.partitionBy("topic", "day")
-    running = Window.partitionBy("topic", "day").orderBy("lag_ms").rowsBetween(
+    earlier = Window.partitionBy("topic", "day").orderBy("chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    chunks = (hist.groupBy("topic", "day", "chunk").agg(F.sum("n").alias("chunk_n"))
+              .select("topic", "day", "chunk", F.sum("chunk_n").over(day).alias("total"),
+                      F.coalesce(F.sum("chunk_n").over(earlier), F.lit(0)).alias("prior")))
+    inside = Window.partitionBy("topic", "day", "chunk").orderBy("lag_ms").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    hist = (hist.withColumn("total", F.sum("n").over(day))
-            .withColumn("cum", F.sum("n").over(running)))
+    hist = (hist.join(chunks, ["topic", "day", "chunk"])
+            .withColumn("cum", F.col("prior") + F.sum("n").over(inside)))
     return (hist.groupBy("topic", "day")
             .agg(F.max("total").alias("records"),
                  F.max("lag_ms").alias("max_lag_ms"),
