@@ -131,6 +131,7 @@ class ReplicaStore:
         for r in fields:
             if r["topic"] in targets:
                 by_table.setdefault(targets[r["topic"]][0], []).append(r)
+        writes: list[tuple[str, dict]] = []
         for table, rows in by_table.items():
             key = next(k for t, k in targets.values() if t == table)
             meta = self.meta(table)
@@ -151,8 +152,14 @@ class ReplicaStore:
                 new_meta = {"table": table, "key": key, "columns": cols,
                             "audit": [["_cdc_op", "string"], ["_cdc_ts", "bigint"]],
                             "created_batch": batch_id if meta is None else meta["created_batch"]}
-                self._write_json(f"{self.table_dir(table)}/_meta", new_meta)
-                self.metas()[table] = new_meta
+                writes.append((table, new_meta))
+        # Each table's metadata is its own small file: written by concurrent jobs.
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(writes)))) as pool:
+            list(pool.map(lambda w: self._write_json(f"{self.table_dir(w[0])}/_meta", w[1]), writes))
+        for table, new_meta in writes:
+            self.metas()[table] = new_meta
 
     # -- reads ------------------------------------------------------------------------------
     def base_version(self, table: str) -> int | None:
