@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import delivery
@@ -159,3 +160,19 @@ def test_execution_sizes_equal_compiled_plans(spark, sf001):
             continue
         expected[r.request_id] = out.count()
     assert got == expected and len(got) > 5
+
+
+def test_numbering_splits_a_hot_sort_value(spark):
+    # Made-up rows: a third of them share one sort value; a few prices are null.
+    df = spark.range(30000).select(
+        "id", F.when(F.col("id") % 3 == 0, F.lit(5.0))
+        .when(F.col("id") % 101 == 1, F.lit(None).cast("double"))
+        .otherwise(F.col("id").cast("double")).alias("price"))
+    numbered = delivery.number_rows(df, [F.col("price").asc()], partitions=6)
+    rows = numbered.orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(30000))
+    prices = [r.price for r in rows]
+    nulls = sum(p is None for p in prices)
+    assert all(p is None for p in prices[:nulls]) and prices[nulls:] == sorted(prices[nulls:])
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 10000
