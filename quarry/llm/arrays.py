@@ -61,17 +61,21 @@ def byte_values(lower: bool) -> np.ndarray:
 class WordHasher:
     """Hashes the white-space separated words of texts, A-Z read as a-z."""
 
-    def __init__(self, most: int = 1 << 21):
-        self.most = most
+    def __init__(self, most: int = 1 << 21, prefixes: tuple[int, ...] = ()):
+        """prefixes: numbers of bytes; each word's beginnings of those lengths are hashed too."""
+        self.most, self.prefixes = most, prefixes
         self.values = byte_values(lower=True)
         self.up, self.down = powers(most + 1)
         self.space = np.zeros(256, bool)
         self.space[list(SPACES)] = True
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A 64-bit hash for each word, and the n + 1 offsets of each text's words."""
+        """A 64-bit hash for each word, and the n + 1 offsets of each text's words.
+
+        With ``prefixes``, a row for each word: its own hash, then those of its beginnings.
+        """
         data, offsets = text_bytes(column)
-        found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        found, counts = [np.zeros((1 + len(self.prefixes), 0), np.uint64)], [np.zeros(1, np.int64)]
         for first, last in slices(offsets, self.most):
             part = data[offsets[first]:offsets[last]]
             bounds = offsets[first:last + 1] - offsets[first]
@@ -84,9 +88,11 @@ class WordHasher:
                 self.up, self.down = powers(len(part) + 1)
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(self.values[part] * self.up[:len(part)], out=sums[1:])
-            found.append(mix((sums[ends] - sums[starts]) * self.down[starts]))
+            stops = [ends, *(np.minimum(starts + k, ends) for k in self.prefixes)]
+            found.append(np.stack([mix((sums[stop] - sums[starts]) * self.down[starts]) for stop in stops]))
             counts.append(np.diff(np.searchsorted(starts, bounds)))
-        return np.concatenate(found), np.cumsum(np.concatenate(counts))
+        hashes = np.concatenate(found, axis=1)
+        return hashes.T if self.prefixes else hashes[0], np.cumsum(np.concatenate(counts))
 
 
 def pack(values: np.ndarray, level: int = 1) -> bytes:
@@ -120,3 +126,15 @@ def pack_sorted(values: np.ndarray) -> bytes:
 
 def unpack_sorted(blob: bytes) -> np.ndarray:
     return np.cumsum(unpack(blob, "<u8"), dtype=np.uint64)
+
+
+def parcels(keys: np.ndarray, n_shards: int) -> list[tuple[int, np.ndarray]]:
+    """For each shard with keys its number and the positions of its keys; ascending ``keys`` stay so."""
+    shard = (mix(keys) % np.uint64(n_shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(n_shards + 1))
+    return [(k, order[ends[k]:ends[k + 1]]) for k in range(n_shards) if ends[k] < ends[k + 1]]
+
+
+def as_rows(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)

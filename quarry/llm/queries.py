@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, fingerprints, packing, token_files, top_k
+from quarry.llm import byte_bpe, fingerprints, katz, lines, packing, shingles, token_files, top_k, toxicity
 from quarry.session import new_work_dir
 from quarry.sources.tables import load_table
 
@@ -52,3 +52,31 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every 50th vector."""
     return top_k.top_k(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a third of the labels, chosen by document id, is held out of training."""
+    docs, labels = (load_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train_on_labels(docs, labels.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.score_with(model)("text").alias("score")) \
+        .withColumn("predicted", (F.col("score") >= toxicity.CUT).cast("int"))
+
+
+def backoff_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document by a backoff model; a seventh of the documents is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = katz.score_documents(load_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        F.col("add_one").alias("base_score"), "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text once each group of repeated lines is left in one place only."""
+    found = lines.remove_repeated_lines(load_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "text", "lines_removed")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return shingles.similar_groups(load_table(spark, tables_dir, "documents"))

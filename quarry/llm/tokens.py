@@ -28,7 +28,7 @@ class TextEncoder:
     """Encodes a column of texts word by word, each distinct word once.
 
     The vocabulary's pre-tokens never span white space, so a text's ids are
-    those of its words in order.  A full stop or comma between a letter and
+    those of its words in order.  ASCII punctuation between a letter and
     white space is a pre-token of its own and is split off first.
     """
 
@@ -42,7 +42,7 @@ class TextEncoder:
     def __call__(self, column: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """uint32 ids of all texts, each closed by ``end_id``, and their n + 1 offsets; null counts as empty."""
         texts = pc.fill_null(column.cast(pa.large_string()), "")
-        texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])([ \n])", r"\1 \2\3")
+        texts = pc.replace_substring_regex(texts, r"(\pL)([!-/:-@\[-`{-~]+)([ \n])", r"\1 \2\3")
         lists = pc.ascii_split_whitespace(texts)
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
         words = lists.flatten()
@@ -60,13 +60,14 @@ class TextEncoder:
 
     def distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words that hold no white space, and their n + 1 offsets."""
-        encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # one text at a time: the library's result for a text takes many times the memory of its ids
+        encode = lambda texts: [np.array(self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts]
         mark = next((m for m in MARKS if not any(m in w for w in words)), None)
         if mark is None or len(own := encode([mark])[0]) != 1:
             found = encode(words)
-            return np.array([i for x in found for i in x], np.uint32), np.cumsum([0, *map(len, found)])
+            return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)])
         many = 5000
         joined = [f" {mark} ".join(words[k:k + many]) + f" {mark}" for k in range(0, len(words), many)]
-        flat = np.concatenate([np.zeros(0, np.uint32), *(np.array(x, np.uint32) for x in encode(joined))])
+        flat = np.concatenate([np.zeros(0, np.uint32), *encode(joined)])
         marks = np.flatnonzero(flat == own[0])
         return np.delete(flat, marks), np.concatenate([[0], marks - np.arange(len(marks))])
