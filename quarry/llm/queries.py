@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, fingerprints, katz, lines, packing, shingles, token_files, top_k, toxicity
+from quarry.llm import byte_bpe, fingerprints, katz, lines, packing, shingles, substrings, token_files, top_k, toxicity
 from quarry.session import new_work_dir
 from quarry.sources.tables import load_table
 
@@ -80,3 +80,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return shingles.similar_groups(load_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document holds."""
+    found = substrings.remove_repeated_strings(load_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
