@@ -206,6 +206,18 @@ def add_backoff(model: Model, table: DataFrame) -> None:
     model.head, model.head_scores = head, model.pair_scores(pairs, found)
 
 
+def fit(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """The model of all ``texts`` and the tables of its word and pair counts, a row for each shard."""
+    n_shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(texts.sparkSession, "backoff-model")
+    ship_library()
+    words = count_keys(texts, WORDS, None, n_shards, f"{path}/words")
+    model = word_model(words)
+    pairs = count_keys(texts, PAIRS, model, n_shards, f"{path}/pairs")
+    add_backoff(model, pairs)
+    return model, words, pairs
+
+
 def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     """Score every text with a model of those where ``is_training`` holds.
 
@@ -216,15 +228,8 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     itself; without training texts every token counts as unknown; further
     columns are ignored.
     """
-    spark = docs.sparkSession
-    n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ship_library()
-    texts = docs.where(is_training).select(F.col("text").cast("string"))
-    path = new_work_dir(spark, "backoff-model")
-    words = count_keys(texts, WORDS, None, n_shards, f"{path}/words")
-    model = word_model(words)
-    pairs = count_keys(texts, PAIRS, model, n_shards, f"{path}/pairs")
-    add_backoff(model, pairs)
+    n_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model, words, pairs = fit(docs.where(is_training).select(F.col("text").cast("string")))
     names = ["kind", "shard", "batch", "keys", "docs", "n"]
     types = [pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.int64()]
     base = np.log10(model.tokens + model.types + 1.0)

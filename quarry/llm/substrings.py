@@ -34,8 +34,8 @@ class Stretches:
         self.up, self.down = powers(most + 1)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each stretch: hash, document (position in the batch), first string's start in ``data``, strings."""
-        found = [[np.zeros(0, np.uint64)], *([np.zeros(0, np.int64)] for _ in range(3))]
+        """For each stretch: hash, hash of its whole text, document (position in the batch), start in ``data``, strings."""
+        found = [*([np.zeros(0, np.uint64)] for _ in range(2)), *([np.zeros(0, np.int64)] for _ in range(3))]
         width = self.length - self.inner + 1
         for first, last in slices(offsets, self.most):
             part, base = data[offsets[first]:offsets[last]], int(offsets[first])
@@ -59,7 +59,8 @@ class Stretches:
             stops = np.append(starts[1:], len(least))
             # strings over a document's end don't count
             stops = np.minimum(stops, ends[document[starts] - first] - self.length + 1)
-            for out, own in zip(found, (least[starts], document[starts], starts + base, stops - starts)):
+            content = mix((sums[stops + self.length - 1] - sums[starts]) * self.down[starts])
+            for out, own in zip(found, (least[starts], content, document[starts], starts + base, stops - starts)):
                 out.append(own)
         return tuple(np.concatenate(x) for x in found)
 
@@ -71,7 +72,7 @@ def shared_cells(docs: DataFrame, length: int, bits: int, n_shards: int) -> np.n
     def send(batches):
         cut = Stretches(length)
         for batch in batches:
-            hashes, document, _, _ = cut(*text_bytes(batch.column("text")))
+            hashes, _, document, _, _ = cut(*text_bytes(batch.column("text")))
             cells = np.unique((hashes >> drop) << np.uint64(64 - bits) | document.astype(np.uint64)) >> drop
             cells, counts = np.unique(cells, return_counts=True)
             yield as_rows([(k, pack_sorted(cells[at]), pack((counts[at] > 1).astype(np.uint8))) for k, at in parcels(cells, n_shards)],
@@ -93,57 +94,70 @@ def shared_cells(docs: DataFrame, length: int, bits: int, n_shards: int) -> np.n
     return bitmap
 
 
-def earlier_strings(hashes: np.ndarray, order_ids: np.ndarray, strings: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which strings also start in a document with a smaller id: (stretch, string within it) of each."""
-    ranked = np.argsort(hashes, kind="stable")
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[ranked]) != 0]))
-    lowest, highest = (f.reduceat(order_ids[ranked], starts) for f in (np.minimum, np.maximum))
-    several = np.repeat(lowest < highest, np.diff(np.append(starts, len(ranked))))
-    firsts: dict[bytes, int] = {}  # of equal stretches the one of the earliest document
-    members = ranked[several]
-    for k in members[np.argsort(order_ids[members], kind="stable")].tolist():
-        firsts.setdefault(texts[k], k)
-    copies = np.array([k for k in members.tolist() if order_ids[firsts[texts[k]]] < order_ids[k]], np.int64)
+def heads(keys: np.ndarray) -> np.ndarray:
+    """Where a new key begins in a sorted array."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+
+
+def earlier_strings(hashes: np.ndarray, content: np.ndarray, ids: np.ndarray, strings: np.ndarray, data: np.ndarray,
+                    length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings also start in a document with a smaller id: (stretch, string within it) of each.
+
+    data: the stretches' texts, one after another.
+    """
+    def spread(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.repeat(values, np.diff(np.append(starts, len(ranked))))
+
+    ranked = np.lexsort((ids, content, hashes))
+    by_hash, by_text = heads(hashes[ranked]), heads(content[ranked])
+    if not len(ranked):
+        return ranked, ranked
+    first = spread(ranked[by_text], by_text)  # of equal stretches the one of the earliest document
+    copies = ranked[ids[first] < ids[ranked]]
     found = [np.repeat(copies, strings[copies])], [ragged(np.zeros(len(copies), np.int64), strings[copies])]
-    kept = np.array(sorted(firsts.values()), np.int64)
+    # only different stretches with one hash, of several documents, are left to compare
+    several = np.minimum.reduceat(ids[ranked], by_hash) < np.maximum.reduceat(ids[ranked], by_hash)
+    several &= np.add.reduceat(np.isin(np.arange(len(ranked)), by_text), by_hash) > 1
+    open_ = spread(several, by_hash)
+    kept, sizes = np.sort(ranked[open_ & (ranked == first)]), strings + length - 1
     if len(kept):
         # 0 stands between stretches, so that no string reaches into the next
-        joined = np.concatenate([np.append(np.frombuffer(texts[k], np.uint8).astype(np.int16) + 1, 0) for k in kept])
-        begin = np.cumsum([0, *(len(texts[k]) + 1 for k in kept)])[:-1]
+        begin = np.cumsum(sizes[kept] + 1) - sizes[kept] - 1
+        joined = np.zeros(int(begin[-1] + sizes[kept[-1]] + 1), np.int16)
+        joined[ragged(begin, sizes[kept])] = data[ragged((np.cumsum(sizes) - sizes)[kept], sizes[kept])].astype(np.int16) + 1
         order = suffix_array(joined)
         common = permuted_common_prefixes(joined, order, length)[order]
         stretch, inside = np.repeat(kept, strings[kept]), ragged(np.zeros(len(kept), np.int64), strings[kept])
         owner = np.full(len(joined), -1)
         owner[np.repeat(begin, strings[kept]) + inside] = np.arange(len(stretch))
-        group = np.cumsum(common < length)
-        whole = owner[order] >= 0
+        group, whole = np.cumsum(common < length), owner[order] >= 0
         group, string = group[whole], owner[order][whole]
-        edges = np.flatnonzero(np.concatenate([[True], np.diff(group) != 0]))
-        first = np.minimum.reduceat(order_ids[stretch[string]], edges)
-        late = np.sort(string[np.repeat(first, np.diff(np.append(edges, len(group)))) < order_ids[stretch[string]]])
+        edges = heads(group)
+        least = np.repeat(np.minimum.reduceat(ids[stretch[string]], edges), np.diff(np.append(edges, len(group))))
+        late = np.sort(string[least < ids[stretch[string]]])
         found[0].append(stretch[late])
         found[1].append(inside[late])
         # a document that holds an equal stretch again loses the same strings of it
-        again = np.array([(k, f) for k in members.tolist() if (f := firsts[texts[k]]) != k and order_ids[f] == order_ids[k]], np.int64).reshape(-1, 2)
-        begin, end = (np.searchsorted(stretch[late], again[:, 1], side=side) for side in ("left", "right"))
-        found[0].append(np.repeat(again[:, 0], end - begin))
+        again = open_ & (ranked != first) & (ids[first] == ids[ranked])
+        begin, end = (np.searchsorted(stretch[late], first[again], side=side) for side in ("left", "right"))
+        found[0].append(np.repeat(ranked[again], end - begin))
         found[1].append(inside[late][ragged(begin, end - begin)])
     return np.concatenate(found[0]), np.concatenate(found[1])
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """(row, start, end): byte ranges of ``docs`` (row, doc_id, text) covered by strings of earlier documents; they may touch."""
-    n_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a shard is sorted in memory
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(MOST_BITS, max(20, int(size).bit_length()))
     bitmap = docs.sparkSession.sparkContext.broadcast(shared_cells(docs, length, bits, n_shards))
-    names, types = ["shard", "hashes", "rows", "ids", "starts", "strings", "texts"], [pa.int32(), *[pa.binary()] * 6]
+    names, types = ["shard", "hashes", "content", "rows", "ids", "starts", "strings", "texts"], [pa.int32(), *[pa.binary()] * 7]
 
     def send(batches):
         cut, known = Stretches(length), bitmap.value
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            hashes, document, starts, strings = cut(data, offsets)
+            hashes, content, document, starts, strings = cut(data, offsets)
             cells = hashes >> np.uint64(64 - bits)
             shared = known[(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8) & 1 > 0
             at = np.flatnonzero(shared)
@@ -153,7 +167,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             for shard, own in parcels(hashes[at], n_shards):
                 own = at[own]
                 texts = data[ragged(starts[own], strings[own] + length - 1)].tobytes()
-                out.append((shard, pack_sorted(hashes[own]), pack(rows[document[own]]), pack(ids[document[own]]),
+                out.append((shard, pack_sorted(hashes[own]), content[own].tobytes(), pack(rows[document[own]]), pack(ids[document[own]]),
                             pack(starts[own] - offsets[document[own]]), pack(strings[own]), texts))
             yield as_rows(out, names, types)
 
@@ -161,9 +175,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         whole = lambda c: np.concatenate([unpack(b, "<i8") for b in group.column(c).to_pylist()])
         hashes = np.concatenate([unpack_sorted(b) for b in group.column("hashes").to_pylist()])
         rows, ids, starts, strings = map(whole, ("rows", "ids", "starts", "strings"))
-        data, ends = b"".join(group.column("texts").to_pylist()), np.cumsum(strings + length - 1)
-        texts = [data[a:b] for a, b in zip((ends - strings - length + 1).tolist(), ends.tolist())]
-        stretch, inside = earlier_strings(hashes, ids, strings, texts, length)
+        content, data = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("content", np.uint64), ("texts", np.uint8)))
+        stretch, inside = earlier_strings(hashes, content, ids, strings, data, length)
         order = np.lexsort((inside, stretch))
         stretch, inside = stretch[order], inside[order]
         new = np.concatenate([[True], (np.diff(stretch) != 0) | (np.diff(inside) != 1)])[:len(stretch)]
@@ -171,7 +184,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return pa.table([pa.array(rows[stretch[first]]), pa.array(starts[stretch[first]] + inside[first]),
                          pa.array(starts[stretch[first]] + inside[last] + length)], ["row", "start", "end"])
 
-    schema = "shard int, hashes binary, rows binary, ids binary, starts binary, strings binary, texts binary"
+    schema = "shard int, hashes binary, content binary, rows binary, ids binary, starts binary, strings binary, texts binary"
     return docs.select("row", "doc_id", "text").mapInArrow(send, schema).groupBy("shard") \
         .applyInArrow(find, "row long, start long, end long")
 

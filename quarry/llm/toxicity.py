@@ -56,7 +56,7 @@ class ConvolutionalClassifier:
 
     def pooled(self, embedded: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each text's largest value of each filter; at: the row in ``embedded`` of each word, by text."""
-        n, gap = len(bounds) - 1, max(WIDTHS) - 1
+        n, gap = len(bounds) - 1, max(WIDTHS)
         # zero rows after each text keep a filter from reaching into the next
         spread = np.full(len(at) + gap * n, len(embedded))
         spread[np.arange(len(at)) + gap * np.repeat(np.arange(n), np.diff(bounds))] = at
@@ -91,7 +91,7 @@ class ConvolutionalClassifier:
         """Stochastic gradient steps; a text's gradient flows through the words that the pooling chose."""
         weight = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())) * len(labels)
         for step, t in zip([rate] * steps, np.random.default_rng(self.seed).permutation(len(texts))):
-            words = np.vstack([texts[t], np.full((2, texts[t].shape[1]), -1)])
+            words = np.vstack([texts[t], np.full((max(WIDTHS), texts[t].shape[1]), -1)])
             embedded = self.vectors[words].sum(axis=1) * (words[:, :1] >= 0)
             peaks, values = [], []
             for f, bias in zip(self.filters, self.bias):
