@@ -31,10 +31,6 @@ def _is_number(value: Any) -> bool:
     return isinstance(value, (int, float)) and not isinstance(value, bool)
 
 
-def _literal_type(value: Any) -> str:
-    return "bigint" if isinstance(value, int) else "double"
-
-
 def _text_family(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
 
@@ -46,7 +42,7 @@ def coerce_pair(column: Column, dtype: T.DataType, value: Any) -> tuple[Column,
     if isinstance(value, str) and not _text_family(dtype):
         return column, F.lit(value).try_cast(dtype)
     if _is_number(value) and _text_family(dtype):
-        return column.try_cast(_literal_type(value)), F.lit(value)
+        return column.try_cast("double"), F.lit(value)
     return column, F.lit(value)
 
 

@@ -99,19 +99,6 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(item)))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than cores.
-
-    Parsing is CPU-bound; a few large input files would otherwise parse on a
-    few cores.  Inputs that already have enough partitions (any large table)
-    are left untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_changes(records: DataFrame, key_field: Column | str = "key_field") -> DataFrame:
     """Parse envelopes and classify every record.
 

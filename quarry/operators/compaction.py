@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators.maintenance import MIN_INPUT_FILES, TARGET_FILE_BYTES, plan_bins
-from quarry.session import broadcast_if_small
 
 
 @dataclass
@@ -97,11 +96,15 @@ class VersionedTable:
         plan = chosen.join(dense, "group_id")
         paths = [r["file_path"] for r in chosen.select("file_path").toLocalIterator()]
         rows = (self.spark.read.parquet(*paths)
-                .withColumn("_file", F.col("_metadata.file_path"))
-                .join(broadcast_if_small(plan.select(F.col("file_path").alias("_file"), "_g")), "_file")
+                .withColumn("_file", F.col("_metadata.file_name"))
+                # paths are spelled differently in listings and in metadata; data file names are unique
+                .join(plan.select(F.substring_index("file_path", "/", -1).alias("_file"), "_g"), "_file")
                 .drop("_file"))
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         rows.repartitionByRange(n_groups, "_g").drop("_g").write.parquet(folder)
+        before_rows, after_rows = self.spark.read.parquet(*paths).count(), self.spark.read.parquet(folder).count()
+        if before_rows != after_rows:
+            raise RuntimeError(f"compaction of {self.root} would turn {before_rows} rows into {after_rows}; nothing was committed")
         added = self._list_files(folder)
         kept = files.join(chosen.select("file_path"), "file_path", "left_anti")
         new_files = kept.unionByName(added)

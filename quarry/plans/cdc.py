@@ -67,7 +67,7 @@ def parsed_changes(spark: SparkSession, tables_dir: str, records: DataFrame | No
     latest-entry aggregation is idempotent.
     """
     recs = change_records(spark, tables_dir) if records is None else records
-    return ch.parse_changes(ch.registry_columns(ch.spread_for_parsing(recs),
+    return ch.parse_changes(ch.registry_columns(recs,
                                                 connections(spark, tables_dir)))
 
 

@@ -86,7 +86,9 @@ def main(argv: list[str] | None = None) -> None:
                                 expire=every or args.expire_snapshots,
                                 now=dt.datetime.fromisoformat(args.now),
                                 retention_days=args.retention_days)
-    report.orderBy("table_name", "action").show(1000, truncate=False)
+    print(*report.columns, sep="\t")
+    for row in report.orderBy("table_name", "action").toLocalIterator():
+        print(*row, sep="\t")
     if args.table_path and (every or args.compact):
         from quarry.operators.compaction import VersionedTable
 

@@ -15,13 +15,14 @@ from quarry.sources.tables import table_path
 from quarry.streaming.landing import land_records
 from quarry.streaming.replication import ReplicationJob, change_record_schema, file_change_stream
 
-CHANGE_RECORDS_FILE = "change_records.parquet"
+# A pattern, which a stream reads alike whether the table is one file or a folder of files.
+CHANGE_RECORDS = "change_records.parque[t]"
 CUSTOMERS_TABLE = "crm.customers"
 
 
 def change_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     schema = change_record_schema(spark, table_path(tables_dir, "change_records"))
-    return file_change_stream(spark, tables_dir, schema, glob=CHANGE_RECORDS_FILE,
+    return file_change_stream(spark, f"{tables_dir}/{CHANGE_RECORDS}", schema,
                               max_files_per_trigger=max_files_per_trigger)
 
 

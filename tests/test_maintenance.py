@@ -160,3 +160,12 @@ def test_approx_cardinality_within_five_percent(spark, sf001):
         SELECT 'note', count(DISTINCT note) FROM purchases""").fetchall())
     for col, n in exact.items():
         assert abs(approx[col] - n) <= 0.05 * n
+
+
+def test_compaction_of_a_path_with_a_space_keeps_every_row(spark, scratch):
+    from quarry.operators.compaction import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/a täble")
+    table.create(spark.range(500).toDF("id"), 12)
+    table.compact()
+    assert sorted(r.id for r in table.read().collect()) == list(range(500))

@@ -125,3 +125,11 @@ def test_broker_stream_without_connector_fails_clearly(spark):
         assert "Kafka" in str(exc)
     else:
         assert stream.columns[:3] == ["key", "value", "topic"]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch, sf0001):
+    from quarry.plans.streams import change_record_landing
+
+    records = spark.read.parquet(f"{sf0001}/change_records.parquet")
+    records.repartition(3).write.parquet(f"{scratch}/change_records.parquet")
+    assert change_record_landing(spark, scratch).count() == change_record_landing(spark, sf0001).count() > 0
