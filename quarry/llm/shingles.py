@@ -4,15 +4,18 @@ A T-occurrence search over inverted lists: a document of n shingles needs a
 partner that holds at least T = ceil(similarity * n) of them, so the two
 meet in the lists of its n - T + 1 rarest shingles, whatever the order among
 equally rare ones.  Only these short lists are merged.  The long lists of
-frequent shingles are not read; a candidate's remaining overlap is found by
-binary search in its sorted set.
+frequent shingles are not read.  Each set also has a parity sketch: bit k
+tells whether an odd number of its shingles hash to k, so two sketches never
+differ in more bits than the sets differ in shingles.  Pairs whose sketches
+differ too much are left out within the join; the overlap of the others is
+found by binary search of one sorted set in the other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import WordHasher, as_rows, mix, pack, pack_sorted, parcels, unpack, unpack_sorted
@@ -27,6 +30,8 @@ MOST_RANKED = 1 << 20
 COUNTED_BITS = 40
 #: Documents of a longer merged list are first linked to its first document alone.
 LONG_LIST = 16
+#: Columns of 64 bits that hold a set's parity sketch.
+SKETCH = ("b0", "b1", "b2", "b3")
 
 
 def shingle_sets(hasher: WordHasher, texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -48,6 +53,22 @@ def shingle_sets(hasher: WordHasher, texts: pa.Array, width: int) -> list[np.nda
     return sets
 
 
+def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set a row of len(SKETCH) numbers; a bit is 1 where an odd number of shingles fall on it."""
+    n_bits = 64 * len(SKETCH)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bit = (mix(np.concatenate([np.zeros(0, np.uint64), *sets])) % np.uint64(n_bits)).astype(np.int64)
+    odd = np.bincount(owner * n_bits + bit, minlength=len(sets) * n_bits) % 2
+    return np.packbits(odd.astype(bool).reshape(-1, n_bits), axis=1).view(np.int64).reshape(-1, len(SKETCH))
+
+
+def may_link(one: str, other: str, percent: int) -> Column:
+    """Whether sizes and sketches of two sets (struct columns or aliases) allow a similarity of ``percent`` hundredths."""
+    m, n = F.col(f"{one}.n"), F.col(f"{other}.n")
+    differ = sum(F.bit_count(F.col(f"{one}.{b}").bitwiseXOR(F.col(f"{other}.{b}"))) for b in SKETCH)
+    return (F.least(m, n) * 100 >= F.greatest(m, n) * percent) & (differ * (100 + percent) <= (m + n) * (100 - percent))
+
+
 def frequent_shingles(docs: DataFrame, width: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles (their upper COUNTED_BITS, ascending) and how many documents hold each."""
     drop = np.uint64(64 - COUNTED_BITS)
@@ -79,7 +100,7 @@ def frequent_shingles(docs: DataFrame, width: int, n_shards: int) -> tuple[np.nd
 
 
 def shared_lists(firsts: DataFrame, width: int, percent: int, n_shards: int) -> DataFrame:
-    """Members (list, doc_id, n) of the inverted lists that two documents or more share with their rarest shingles."""
+    """Members (list, doc_id) of the inverted lists that two documents or more share with their rarest shingles."""
     keys, counts = frequent_shingles(firsts, width, n_shards)
     drop = np.uint64(64 - COUNTED_BITS)
 
@@ -95,23 +116,33 @@ def shared_lists(firsts: DataFrame, width: int, percent: int, n_shards: int) ->
                 posted.append(own[np.argsort(rank, kind="stable")[:len(own) - needed + 1]] if len(own) else own)
             lengths = np.array([len(p) for p in posted], np.int64)
             every = np.concatenate([np.zeros(0, np.uint64), *posted])
-            doc, size = np.repeat(ids, lengths), np.repeat(np.array([len(s) for s in sets], np.int64), lengths)
             order = np.argsort(every)
-            every, doc, size = every[order], doc[order], size[order]
-            yield as_rows([(k, pack_sorted(every[at]), pack(doc[at]), pack(size[at])) for k, at in parcels(every, n_shards)],
-                          ["shard", "shingles", "docs", "sizes"], [pa.int32(), pa.binary(), pa.binary(), pa.binary()])
+            every, doc = every[order], np.repeat(ids, lengths)[order]
+            yield as_rows([(k, pack_sorted(every[at]), pack(doc[at])) for k, at in parcels(every, n_shards)],
+                          ["shard", "shingles", "docs"], [pa.int32(), pa.binary(), pa.binary()])
 
     def merge(group: pa.Table) -> pa.Table:
         shingles = np.concatenate([unpack_sorted(b) for b in group.column("shingles").to_pylist()])
-        doc, size = (np.concatenate([unpack(b, "<i8") for b in group.column(c).to_pylist()]) for c in ("docs", "sizes"))
+        doc = np.concatenate([unpack(b, "<i8") for b in group.column("docs").to_pylist()])
         order = np.argsort(shingles)
-        shingles, doc, size = shingles[order], doc[order], size[order]
+        shingles, doc = shingles[order], doc[order]
         same = shingles[1:] == shingles[:-1]
         shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        return pa.table([pa.array(shingles[shared].view(np.int64)), pa.array(doc[shared]), pa.array(size[shared])], ["list", "doc_id", "n"])
+        return pa.table([pa.array(shingles[shared].view(np.int64)), pa.array(doc[shared])], ["list", "doc_id"])
+
+    return firsts.select("doc_id", "text").mapInArrow(post, "shard int, shingles binary, docs binary") \
+        .groupBy("shard").applyInArrow(merge, "list long, doc_id long")
+
 
-    return firsts.select("doc_id", "text").mapInArrow(post, "shard int, shingles binary, docs binary, sizes binary") \
-        .groupBy("shard").applyInArrow(merge, "list long, doc_id long, n long")
+def close_set(hashes: np.ndarray) -> bytes:
+    """The upper five bytes of each hash of an ascending set; enough to tell the shingles of two documents apart."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def open_set(data: pa.Buffer) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view("<u8")[:, 0]
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,7 +151,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = open_set(x.as_buffer()), open_set(y.as_buffer())
                 common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -139,9 +170,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     no shingles and stay alone; rows that repeat a doc_id each get a row and
     share the group; further columns are ignored.
 
-    Documents with equal sets are one candidate.  Each is checked against
-    the partner that shares most lists with it; of the other pairs only
-    those that this leaves in different groups are checked.
+    Documents with equal sets are one candidate.  Pairs of a long inverted
+    list are only compared where links to its first document leave them in
+    different groups.
     """
     spark = docs.sparkSession
     n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -153,60 +184,54 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         for batch in batches:
             sets = shingle_sets(hasher, batch.column("text"), width)
             of = lambda salt: pa.array([int(mix(s + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), of(1), of(2)],
-                                             ["doc_id", "n_shingles", "k1", "k2"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), of(1), of(2), *map(pa.array, parity_sketches(sets).T.copy())],
+                ["doc_id", "n_shingles", "k1", "k2", *SKETCH])
 
     def as_sets(batches):
         hasher = WordHasher()
         for batch in batches:
             sets = shingle_sets(hasher, batch.column("text"), width)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(close_set, sets), pa.binary())], ["doc_id", "shingles"])
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.schema(df.schema).parquet(f"{path}/{name}")
 
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sized = saved(plain.mapInArrow(sizes, "doc_id long, n_shingles long, k1 long, k2 long"), "sizes")
-    classes = sized.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "k1", "k2").agg(F.min("doc_id").alias("first"))
+    sized = saved(plain.mapInArrow(sizes, "doc_id long, n_shingles long, k1 long, k2 long, " + ", ".join(f"{b} long" for b in SKETCH)), "sizes")
+    classes = sized.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "k1", "k2") \
+        .agg(F.min("doc_id").alias("first"), *(F.first(b).alias(b) for b in SKETCH))
     members = saved(shared_lists(plain.where("doc_id is not null"), width, percent, n_shards)
-                    .join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "lists")
+                    .join(classes.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("n"), *SKETCH), "doc_id"), "lists")
 
-    # short lists give all their pairs; long ones link each document to the first alone
-    lists = members.groupBy("list").agg(F.count("*").alias("length"), F.min(F.struct("doc_id", "n")).alias("head")).where("length > 1")
-    fits = lambda m, n: F.least(m, n) * 100 >= F.greatest(m, n) * percent
-    one, other = members.alias("o"), members.alias("p")
-    short = lists.where(F.col("length") <= LONG_LIST).select("list")
-    close = one.join(short, "list").join(other, "list").where("o.doc_id < p.doc_id").where(fits(F.col("o.n"), F.col("p.n"))) \
-        .select(F.col("o.doc_id").alias("a"), F.col("p.doc_id").alias("b"))
-    stars = members.join(lists.where(F.col("length") > LONG_LIST), "list").where("doc_id > head.doc_id").where(fits(F.col("n"), F.col("head.n"))) \
-        .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"))
-    pairs = saved(close.union(stars).groupBy("a", "b").agg(F.count("*").alias("shared")), "pairs")
-
-    wanted = members.join(lists, "list", "left_semi").select("doc_id").distinct()
-    sets = saved(plain.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(as_sets, "doc_id long, shingles binary"), "sets")
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
-    links = saved(linked(best, sets, percent), "links-0")
-    step = 0
-    while True:
-        groups = saved(connected_components(links), f"groups-{step}")
-        of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-        apart = lambda df: df.join(of("a"), "a", "left").join(of("b"), "b", "left") \
-            .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-        if step == 0:
-            more = apart(pairs)
-        elif step == 1:
-            # members of a long list that are still in different groups meet after all
-            grouped = members.join(lists.where(F.col("length") > LONG_LIST).select("list"), "list") \
-                .join(of("doc_id"), "doc_id", "left").withColumn("group", F.coalesce("doc_id_group", "doc_id"))
-            mixed = grouped.groupBy("list").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("list")
-            rest = saved(grouped.join(mixed, "list").select("list", "doc_id", "n", "group"), "mixed")
-            more = rest.alias("o").join(rest.alias("p"), "list").where("o.doc_id < p.doc_id and o.group <> p.group") \
-                .where(fits(F.col("o.n"), F.col("p.n"))).select(F.col("o.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct()
-        else:
-            break
-        step += 1
-        links = links.union(saved(linked(more, sets, percent), f"links-{step}"))
+    def check(pairs: DataFrame, step: int) -> DataFrame:
+        """The links among ``pairs``; only documents of a pair have their sets built."""
+        pairs = saved(pairs, f"pairs-{step}")
+        # written, so that its size is known before the texts are joined with it
+        wanted = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), f"wanted-{step}")
+        sets = plain.join(wanted, "doc_id", "left_semi").mapInArrow(as_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+        return saved(linked(pairs, sets, percent), f"links-{step}")
 
-    return sized.join(classes, ["n_shingles", "k1", "k2"], "left").join(groups, F.col("first") == F.col("node"), "left") \
+    # short lists give all their pairs; long ones link each document to the first alone
+    lists = members.groupBy("list").agg(F.count("*").alias("length"), F.min(F.struct("doc_id", "n", *SKETCH)).alias("head")).where("length > 1")
+    short, long = (lists.where(F.col("length") <= LONG_LIST).select("list"), lists.where(F.col("length") > LONG_LIST))
+    ends = F.col("o.doc_id").alias("a"), F.col("p.doc_id").alias("b")
+    close = members.join(short, "list").alias("o").join(members.alias("p"), "list") \
+        .where(F.col("o.doc_id") < F.col("p.doc_id")).where(may_link("o", "p", percent)).select(*ends)
+    stars = members.alias("p").join(long.select("list", F.col("head").alias("o")), "list") \
+        .where(F.col("o.doc_id") < F.col("p.doc_id")).where(may_link("o", "p", percent)).select(*ends)
+    links = check(close.union(stars).distinct(), 0)
+    groups = saved(connected_components(links), "groups-0")
+
+    # members of a long list that are still in different groups meet after all
+    grouped = members.join(long.select("list"), "list").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+    mixed = grouped.groupBy("list").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("list")
+    rest = saved(grouped.join(mixed, "list"), "mixed")
+    more = rest.alias("o").join(rest.alias("p"), "list").where("o.doc_id < p.doc_id and o.group <> p.group") \
+        .where(may_link("o", "p", percent)).select(*ends).distinct()
+    groups = saved(connected_components(links.union(check(more, 1))), "groups-1")
+
+    return sized.join(classes.drop(*SKETCH), ["n_shingles", "k1", "k2"], "left").join(groups, F.col("first") == F.col("node"), "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
