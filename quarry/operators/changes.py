@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import broadcast_if_small
 
 # Change operations that can be applied: create, update, delete, snapshot read.
 VALID_OPS = ("c", "u", "d", "r")
@@ -44,10 +43,10 @@ def topic_targets(topics: DataFrame, connections: DataFrame) -> DataFrame:
     topic when it has fewer than three dot-separated segments) with key
     ``id``.  A REMOVED connection is inactive.
     """
-    reg = broadcast_if_small(connections.select(
+    reg = connections.select(
         "topic", F.col("target_namespace").alias("_ns"), F.col("target_table").alias("_tb"),
         F.col("primary_key").alias("_pk"), F.col("status").alias("_status"),
-        F.col("removed_at").alias("removed_at")))
+        F.col("removed_at").alias("removed_at"))
     segments = F.split(F.col("topic"), r"\.")
     fallback_table = F.when(F.size(segments) >= 3, F.element_at(segments, -1)).otherwise(F.col("topic"))
     registered = F.col("_ns").isNotNull()
@@ -72,12 +71,11 @@ def decode_records(records: DataFrame) -> DataFrame:
 def registry_columns(records: DataFrame, connections: DataFrame) -> DataFrame:
     """Attach ``key_field`` and ``removed_at`` of each record's topic.
 
-    The registry is joined by broadcast after a size check; topics without
-    an entry use key ``id`` and are never removed.
+    Topics without an entry use key ``id`` and are never removed.
     """
-    reg = broadcast_if_small(connections.select(
+    reg = connections.select(
         "topic", F.col("primary_key").alias("_pk"),
-        F.when(F.col("status") == "REMOVED", F.col("removed_at")).alias("_removed_at")))
+        F.when(F.col("status") == "REMOVED", F.col("removed_at")).alias("_removed_at"))
     return (records.join(reg, "topic", "left")
             .withColumn("key_field", F.coalesce(F.col("_pk"), F.lit(FALLBACK_KEY)))
             .withColumn("removed_at", F.col("_removed_at"))

@@ -208,6 +208,8 @@ def daily_field_types(counting: DataFrame) -> DataFrame:
                .agg(*[F.max(expr).alias(name) for name, expr in flags.items()]))
     upto = (Window.partitionBy("topic", "column_name").orderBy("day")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # a day on which the field holds only nulls says nothing about its type
+    per_day = per_day.where("has_value = 1")
     running = per_day.select("topic", "column_name", "day",
                              *[F.max(name).over(upto).alias(name) for name in KIND_FLAGS])
     typed = running.select("topic", "column_name", "day", type_from_flags().alias("data_type"))
@@ -228,7 +230,7 @@ def replica_columns(fields: DataFrame, topic: str, key_field: str) -> list[tuple
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, key: str,
-                  columns: list[tuple[str, str]], broadcast_rows: int = 1_000_000) -> DataFrame:
+                  columns: list[tuple[str, str]]) -> DataFrame:
     """Merge one batch of changes into a typed replica table (batch upsert).
 
     ``changes`` is ``latest_state`` over the batch's counting records (one
@@ -238,14 +240,12 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str,
     the batch deleted the key earlier) and inserts unknown keys.  Columns new
     in the batch are added to the target, null for old rows.
 
-    When the batch has at most ``broadcast_rows`` keys it is broadcast, so the
-    target is streamed once and never shuffled; otherwise both sides shuffle
-    on the key.  The batch state and the set of its keys already in the
-    target are checkpointed to the shared folder first, so the size checks
-    and the joins read them instead of recomputing them (and a lost executor
-    does not send the merge back to the raw changes).
+    The target's rows are read once for kept and updated rows, and its keys
+    once more for the inserts.  The batch state is checkpointed to the shared
+    folder first, so both joins read it instead of recomputing it (and a lost
+    executor does not send the merge back to the raw changes).
     """
-    from quarry.session import broadcast_if_small, cut_lineage
+    from quarry.session import cut_lineage
 
     key_type = dict(columns)[key]
     batch = changes.select(
@@ -253,7 +253,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str,
         F.col("key").alias("_key_text"), "op", "cdc_ts", "values",
         F.col("last_delete").isNotNull().alias("_reset"))
     batch = batch.withColumn(key, F.coalesce(F.col("_k0"), F.col("_key_text").cast(key_type))).drop("_k0", "_key_text")
-    batch = broadcast_if_small(cut_lineage(batch), broadcast_rows)
+    batch = cut_lineage(batch)
     target_cols = [c for c in target.columns if c not in ("_cdc_op", "_cdc_ts")]
     all_cols = target_cols + [name for name, _ in columns if name not in target_cols]
     types = dict(columns)
@@ -269,19 +269,15 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str,
 
     t = target.alias("t")
     matched = t.join(batch.alias("b"), F.col(f"t.`{key}`") == F.col(f"b.`{key}`"), "left")
-    kept = matched.where(F.col("b.op").isNull()).select(
-        *[F.col(f"t.`{c}`").alias(c) if c in target_cols else F.lit(None).cast(types[c]).alias(c)
-          for c in all_cols],
-        F.col("t._cdc_op").alias("_cdc_op"), F.col("t._cdc_ts").alias("_cdc_ts"))
-    updated = matched.where(F.col("b.op").isNotNull() & (F.col("b.op") != "d")).select(
-        *[(F.col(f"b.`{key}`") if c == key else merged_value(c)).alias(c) for c in all_cols],
-        F.col("b.op").alias("_cdc_op"), F.col("b.cdc_ts").alias("_cdc_ts"))
-    existing_keys = cut_lineage(target.select(F.col(key).alias("_ek")).join(
-        batch.select(F.col(key).alias("_ek")), "_ek", "left_semi"))
+    # without a change in the batch, merged_value is the target's value
+    unchanged = F.col("b.op").isNull()
+    remaining = matched.where(unchanged | (F.col("b.op") != "d")).select(
+        *[(F.col(f"t.`{key}`") if c == key else merged_value(c)).alias(c) for c in all_cols],
+        F.when(unchanged, F.col("t._cdc_op")).otherwise(F.col("b.op")).alias("_cdc_op"),
+        F.when(unchanged, F.col("t._cdc_ts")).otherwise(F.col("b.cdc_ts")).alias("_cdc_ts"))
     inserts = (batch.where(F.col("op") != "d")
-               .join(broadcast_if_small(existing_keys, broadcast_rows),
-                     F.col(key) == F.col("_ek"), "left_anti")
+               .join(target.select(F.col(key).alias("_ek")), F.col(key) == F.col("_ek"), "left_anti")
                .select(*[(F.col(f"`{key}`") if c == key else
                           variant_as(F.col("values").getItem(c), types[c])).alias(c) for c in all_cols],
                        F.col("op").alias("_cdc_op"), F.col("cdc_ts").alias("_cdc_ts")))
-    return kept.unionByName(updated).unionByName(inserts)
+    return remaining.unionByName(inserts)

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from quarry.operators import changes as ch
 from quarry.operators import replica as rp
 from quarry.operators.request import run_request
-from quarry.session import broadcast_if_small, new_work_dir
+from quarry.session import new_work_dir
 from quarry.sources.tables import load_table
 
 CUSTOMERS_TOPIC = "cdc.public.customers"
@@ -86,7 +86,10 @@ def change_envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _once_per_record(ch.quarantine(parsed_changes(spark, tables_dir)))
+    """Records that can't be applied, with the reason, kept in a table of their own."""
+    path = new_work_dir(spark, "quarantine")
+    _once_per_record(ch.quarantine(parsed_changes(spark, tables_dir))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cdc_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +229,7 @@ def replica_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFra
     counting = ch.counting_changes(ch.drop_removed(parsed_changes(spark, tables_dir)))
     drift = schema_drift(counting)
     topics = change_records(spark, tables_dir).select("topic").distinct()
-    targets = broadcast_if_small(ch.topic_targets(topics, connections(spark, tables_dir)))
+    targets = ch.topic_targets(topics, connections(spark, tables_dir))
     return (drift.join(targets, "topic")
             .select(F.concat_ws(".", "target_namespace", "target_table").alias("target_table"),
                     "day", "column_name", "change", "old_type", "new_type"))

@@ -66,17 +66,3 @@ def ship_library() -> None:
     if package not in getattr(ship_library, "_done", set()):
         cloudpickle.register_pickle_by_value(package)
         ship_library._done = {package}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
-
-    The check is a count over a side that is expected to be small (a
-    registry, a schema listing); a side that turns out larger is joined with
-    a regular shuffle join instead.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -34,7 +34,6 @@ from pyspark.sql import types as T
 
 from quarry.operators import changes as ch
 from quarry.operators import replica as rp
-from quarry.session import broadcast_if_small
 
 
 class CheckpointMismatchError(RuntimeError):
@@ -50,14 +49,26 @@ def _widen(old: str, new: str) -> str:
 
 
 class ReplicaStore:
-    """Merge-on-read replica tables below ``root``."""
+    """Merge-on-read replica tables below ``top``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A rebuild numbers its batches from 0 again, so it writes into a folder
+    of its own (``root``), and readers follow the owner entry to the latest.
+    Tags belong to the tables of one build.
+    """
+
+    def __init__(self, spark: SparkSession, top: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.top = top.rstrip("/")
+        self._build: int | None = None
         self._metas: dict[str, dict] | None = None
         self._bases: dict[str, int] | None = None
 
+    @property
+    def root(self) -> str:
+        if self._build is None:
+            self._build = (self._read_json(f"{self.top}/_owner") or {}).get("build", 0)
+        return f"{self.top}/build-{self._build}"
+
     # -- small metadata rows (JSON text written with Spark) ------------------------
     def _read_json(self, path: str) -> dict | None:
         try:
@@ -95,14 +106,16 @@ class ReplicaStore:
     # -- ownership -------------------------------------------------------------------
     def claim(self, checkpoint: str, rebuild: bool = False) -> None:
         """Record the stream that writes this store; refuse a different one."""
-        owner = self._read_json(f"{self.root}/_owner")
+        owner = self._read_json(f"{self.top}/_owner")
         if owner is not None and owner.get("checkpoint") != checkpoint and not rebuild:
             raise CheckpointMismatchError(
-                f"replica store {self.root} is written by the stream with checkpoint "
+                f"replica store {self.top} is written by the stream with checkpoint "
                 f"{owner.get('checkpoint')}; starting with {checkpoint} would replay or skip "
                 "changes. Pass rebuild=True to rebuild it from the earliest offsets.")
         if owner is None or owner.get("checkpoint") != checkpoint:
-            self._write_json(f"{self.root}/_owner", {"checkpoint": checkpoint})
+            self._build = 0 if owner is None else owner["build"] + 1
+            self._metas = self._bases = None
+            self._write_json(f"{self.top}/_owner", {"checkpoint": checkpoint, "build": self._build})
 
     # -- writes ---------------------------------------------------------------------------
     def write_batch(self, entries: DataFrame, batch_id: int) -> None:
@@ -345,7 +358,7 @@ class ReplicationJob:
         target_map = {r["topic"]: (r["target"], r["primary_key"]) for r in targets.collect()}
         if target_map:
             entries = rp.change_entries(counting).join(
-                broadcast_if_small(targets.select("topic", "target")), "topic").persist()
+                targets.select("topic", "target"), "topic").persist()
             self.store.write_batch(entries, batch_id)
             self.store.ensure_tables(rp.entry_field_types(entries).collect(), target_map, batch_id)
             entries.unpersist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from quarry.plans import cdc
+from quarry.plans import cdc, customers
 
 CASES = [
     ("change_envelope_parse", cdc.change_envelope_parse, cdc.COUNTING_RECORDS_SQL, ()),
@@ -28,6 +28,8 @@ CASES = [
     ("customers_status_counts", cdc.customers_status_counts, cdc.CUSTOMER_STATUS_COUNTS_SQL, ()),
     ("invoice_totals_by_currency", cdc.invoice_totals_by_currency, cdc.INVOICE_TOTALS_SQL, ()),
     ("replica_row_counts", cdc.replica_row_counts, cdc.REPLICA_ROW_COUNTS_SQL, ()),
+    ("customer_invoice_balance", customers.customer_invoice_balance, customers.CUSTOMER_INVOICE_BALANCE_SQL, ()),
+    ("replica_changes_between", customers.replica_changes_between, customers.REPLICA_CHANGES_SQL, ()),
 ]
 
 

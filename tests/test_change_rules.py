@@ -214,7 +214,8 @@ def brute_force_drift(rows, day_of):
         before = {f: _type_of(k) for f, k in kinds.items()}
         for img in images[day]:
             for f, v in img.items():
-                kinds.setdefault(f, set()).add(_kind(v))
+                if v is not None:  # a null says nothing about the type
+                    kinds.setdefault(f, set()).add(_kind(v))
         for f, k in kinds.items():
             now = _type_of(k)
             if f not in before and n > 0:
@@ -249,5 +250,5 @@ def test_schema_drift_matches_brute_force(spark):
     expected = brute_force_drift(rows, lambda off: start + dt.timedelta(days=off // day))
     assert got == expected
     assert (start + dt.timedelta(days=1), "price", "retyped", "bigint", "double") in got
-    assert (start + dt.timedelta(days=2), "note", "retyped", "string", "bigint") in got
+    assert (start + dt.timedelta(days=2), "note", "added", None, "bigint") in got
     assert (start + dt.timedelta(days=3), "flag", "added", None, "boolean") in got

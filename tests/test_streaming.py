@@ -98,6 +98,21 @@ def test_fold_keeps_rows_and_tagged_versions(spark, scratch, sf001):
     assert sorted(store.read_tag("crm.customers", "early").collect()) == early
 
 
+def test_rebuild_after_a_fold_sees_later_changes(spark, scratch, sf0001):
+    records = spark.read.parquet(f"{sf0001}/change_records.parquet")
+    day = F.to_date("timestamp") < "2026-03-20"
+    records.where(day).repartition(3).write.parquet(f"{scratch}/src")
+    store, registry = f"{scratch}/store", f"{sf0001}/connections.parquet"
+    job = ReplicationJob(spark, store, registry)
+    job.run(stream(spark, sf0001, f"{scratch}/src", per_trigger=1), f"{scratch}/ck")
+    job.store.fold("crm.customers")
+    records.where(~day).repartition(1).write.mode("append").parquet(f"{scratch}/src")
+    rebuilt = ReplicationJob(spark, store, registry)
+    rebuilt.run(stream(spark, sf0001, f"{scratch}/src", per_trigger=4), f"{scratch}/new-ck", rebuild=True)
+    for reader in (rebuilt.store, ReplicationJob(spark, store, registry).store):
+        assert_same(reader.current_rows(), duck(sf0001), cdc.LIVE_REPLICA_KEYS_SQL)
+
+
 def test_landing_lands_each_record_once(spark, scratch, sf001):
     records = spark.read.parquet(f"{sf001}/change_records.parquet")
     records.repartition(3).write.parquet(f"{scratch}/src")
