@@ -200,8 +200,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sized = saved(plain.mapInArrow(sizes, "doc_id long, n_shingles long, k1 long, k2 long, " + ", ".join(f"{b} long" for b in SKETCH)), "sizes")
-    classes = sized.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "k1", "k2") \
-        .agg(F.min("doc_id").alias("first"), *(F.first(b).alias(b) for b in SKETCH))
+    # written, so that Spark can split a large group of copies where it is joined
+    classes = saved(sized.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "k1", "k2")
+                    .agg(F.min("doc_id").alias("first"), *(F.first(b).alias(b) for b in SKETCH)), "classes")
     members = saved(shared_lists(plain.where("doc_id is not null"), width, percent, n_shards)
                     .join(classes.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("n"), *SKETCH), "doc_id"), "lists")
 
@@ -233,5 +234,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .where(may_link("o", "p", percent)).select(*ends).distinct()
     groups = saved(connected_components(links.union(check(more, 1))), "groups-1")
 
-    return sized.join(classes.drop(*SKETCH), ["n_shingles", "k1", "k2"], "left").join(groups, F.col("first") == F.col("node"), "left") \
-        .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+    found = classes.join(groups, F.col("first") == F.col("node"), "left") \
+        .select("n_shingles", "k1", "k2", F.coalesce("component", "first").alias("found"))
+    return sized.select("doc_id", "n_shingles", "k1", "k2").join(found, ["n_shingles", "k1", "k2"], "left") \
+        .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
