@@ -7,10 +7,15 @@ that comes back is what Spark executes.
 
 from __future__ import annotations
 
+import itertools
 import json
+import logging
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +26,8 @@ from quarry.operators.request import (
 from quarry.session import new_work_dir, ship_library
 from quarry.sources.tables import load_table, table_path
 
+log = logging.getLogger(__name__)
+
 SELECT_ALL_LIMIT = {"source": "proj_alpha.purchases", "select": [{"column": "*"}], "limit": 100}
 PRICE_OVER_500_TOP50 = {
     "source": "proj_alpha.purchases", "select": [{"column": "*"}],
@@ -283,6 +290,39 @@ def query_request_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- delivery ---------------------------------------------------------------------
 
+def deliver_requests(table: DataFrame, requests: DataFrame, path: str, at_once: int = 8) -> DataFrame:
+    """Deliver the rows of every valid request below ``path`` and read them back.
+
+    Columns: request_id, position, batch_index, row.  A request that fails
+    is logged and has no rows; the others go on.
+    """
+    spark = table.sparkSession
+    valid = validate_requests(requests, table.schema).where("valid").select("request_id") \
+        .join(requests.select("request_id", "request"), "request_id").distinct()
+
+    def deliver(number: int, row: Row) -> bool:
+        try:
+            # the number keeps requests that share an id apart
+            delivery.deliver_result(table, parse_request(row.request), path, f"delivery={number}/request_id={row.request_id}")
+            return True
+        except (RequestError, PySparkException, Py4JJavaError) as error:
+            log.warning("request %s failed: %s", row.request_id, error)
+            return False
+
+    with ThreadPoolExecutor(at_once) as pool:
+        delivered = list(pool.map(deliver, itertools.count(), valid.toLocalIterator()))
+    schema = "request_id bigint, position bigint, batch_index int, row string"
+    if not any(delivered):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/rows").select("request_id", "position", "batch_index", "row")
+
+
+def request_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of every valid submitted request, numbered in the request's order and batched when many."""
+    return deliver_requests(_purchases(spark, tables_dir), load_table(spark, tables_dir, "query_requests"),
+                            new_work_dir(spark, "results"))
+
+
 def result_delivery_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted request result numbered globally and cut into 500-row batches."""
     req = parse_request(SORTED_PRICE_OVER_500)

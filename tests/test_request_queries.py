@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from compare import assert_same, duck, spark_rows
@@ -89,3 +91,34 @@ def test_table_row_stats(spark, sf001):
     row = rq.table_row_stats(spark, sf001).first()
     assert row.row_count == duck(sf001).execute("SELECT count(*) FROM purchases").fetchone()[0]
     assert row.column_count == 9 and row.size_bytes > 0
+
+
+def test_delivered_rows_follow_each_request(spark, tmp_path):
+    table = spark.createDataFrame([(k, None if k % 5 == 0 else k % 7, "ab"[k % 2]) for k in range(1200)], "id int, size int, kind string")
+    asked = {
+        1: {"select": [{"column": "id"}], "filters": [{"column": "id", "operator": "<", "value": 12}],
+            "orderBy": [{"column": "size", "direction": "DESC"}, {"column": "id"}]},
+        2: {"select": [{"column": "id", "aggregation": "count", "as": "n"}, {"column": "kind", "as": "sort"}], "groupBy": ["kind"],
+            "orderBy": [{"column": "kind", "direction": "desc"}, {"column": "size"}]},
+        3: {"select": [{"column": "*"}], "orderBy": [{"column": "id", "direction": "desc"}], "limit": 1100},
+        4: {"select": [{"column": "id"}], "filters": [{"column": "id", "operator": "<", "value": 0}]},
+        5: {"select": [{"column": "id", "as": "size"}], "orderBy": [{"column": "size", "direction": "desc"}], "limit": 2},
+        6: {"select": [{"column": "absent"}]},
+    }
+    requests = spark.createDataFrame([(k, json.dumps(r | {"source": "a.b"})) for k, r in asked.items()] * 2, "request_id bigint, request string")
+    found = {}
+    for row in rq.deliver_requests(table, requests, str(tmp_path)).orderBy("request_id", "position").collect():
+        found.setdefault(row.request_id, []).append((row.position, row.batch_index, json.loads(row.row)))
+    sizes = sorted(range(12), key=lambda k: (1, k) if k % 5 == 0 else (0, -(k % 7), k))  # nulls last
+    assert found.pop(1) == [(at, None, {"id": k}) for at, k in enumerate(sizes)]
+    assert found.pop(2) == [(0, None, {"sort": "b", "n": 600}), (1, None, {"sort": "a", "n": 600})]
+    assert found.pop(3) == [(at, at // 500, {"id": k, "size": None if k % 5 == 0 else k % 7, "kind": "ab"[k % 2]})
+                            for at, k in enumerate(range(1199, 99, -1))]
+    assert found.pop(5) == [(0, None, {"size": 1199}), (1, None, {"size": 1198})]
+    assert not found
+    assert [tuple(r) for r in spark.read.json(f"{tmp_path}/complete").select("request_id", "total_rows", "total_batches").collect()] == [(3, 1100, 3)]
+
+
+def test_delivered_rows_are_as_many_as_requests_report(spark, sf001):
+    delivered = {r.request_id: r["count"] for r in rq.request_result_rows(spark, sf001).groupBy("request_id").count().collect()}
+    assert delivered == {r.request_id: r.total_rows for r in rq.query_request_execution(spark, sf001).collect() if r.total_rows}
