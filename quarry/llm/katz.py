@@ -1,17 +1,21 @@
 """Language-model scores of documents from a bigram model with Katz backoff.
 
-Words are counted over all training documents, and frequent ones (at least
-one token in 65,536, so at most as many words) are contexts of their own;
-the others share one context.  Good-Turing discounts lower the counts up to
+Words and pairs of words are counted over all training documents, and every
+word is a context of its own.  Good-Turing discounts lower the counts up to
 five, and each context's backoff weight hands the mass that this frees to
 its unseen successors, so that every context's probabilities sum to one.
 
 The counts lie in tables partitioned by a hash of the word or pair.  Texts
 never travel: each batch of documents sends its words and pairs, as sorted
 and packed arrays, to the partitions that hold their counts, and gets back
-one sum for each document.  The pairs of the 256 most frequent words, which
-would crowd single partitions, are looked up where the text lies.
-"""
+one sum for each document.  What concerns frequent words (at least one token
+in 65,536, so at most as many words) would crowd single partitions: every
+task knows their counts and weights, and their pairs are spread.  The pairs
+of the 256 most frequent ones are looked up where the text lies.
+
+A text's score is the sum of all its words' own scores and backoff weights,
+as if no pair had occurred in training, and of a correction for each that has.
+""" 
 
 from __future__ import annotations
 
@@ -23,19 +27,23 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import WordHasher, as_rows, pack, pack_sorted, parcels, unpack, unpack_sorted
+from quarry.llm.arrays import WordHasher, as_rows, mix, pack, pack_sorted, parcels, unpack, unpack_sorted
 from quarry.session import new_work_dir, ship_library
 
-#: A word is a context of its own from this share of all tokens.
+#: Every task knows the words from this share of all tokens.
 FREQUENT = 2.0 ** -16
 HEAD = 256
+#: Shards of the tables at least, and documents scored at once at most, so that either fits a task's memory.
+LEAST_SHARDS, MOST_DOCS = 64, 2000
 #: Highest count that is discounted.
 LAST = 5
-#: Stands for the end of a text among the word hashes, and for all rare words among the contexts.
+#: Stands for the end of a text among the word hashes.
 END = np.uint64(1)
 PAIRS, WORDS, OWN = 0, 1, 2
 
-COUNT_SCHEMA = "kind int, shard int, keys binary, counts binary"
+COUNT_SCHEMA = "shard int, keys binary, counts binary"
+PAIR_SCHEMA = "shard int, first binary, second binary, counts binary, seconds binary"
+SCORE_SCHEMA = "kind int, shard int, keys binary, counts binary, scores binary"
 
 
 def gather(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,32 +75,39 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """What every task needs: the frequent words and one number or two for each context."""
+    """What every task needs: totals, and the numbers of the frequent words."""
 
     tokens: int  # N
     types: int  # V
     words: np.ndarray  # frequent words' hashes, ascending
-    counts: np.ndarray  # of the contexts: 0 stands for rare words, k + 1 for words[k]
+    counts: np.ndarray  # k + 1 stands for words[k]; 0, here and below, for all others
     word_factors: np.ndarray
     total: float  # what word counts are divided by
     unknown: float  # probability of all unseen words
-    single: np.ndarray = None  # log10 probability of each context as a word
     pair_factors: np.ndarray = None
-    backoff: np.ndarray = None  # log10 weight of each context's unseen successors
+    backoff: np.ndarray = None  # log10 weight of each frequent context's unseen successors
     scale: np.ndarray = None  # log10 factor of its seen ones, 0 unless every successor is seen
-    head: np.ndarray = None  # contexts of the most frequent words
+    head: np.ndarray = None  # pairs of the most frequent words, ascending
     head_scores: np.ndarray = None
 
-    def contexts(self, hashes: np.ndarray) -> np.ndarray:
+    def places(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
         return np.where(self.words[at] == hashes, at + 1, 0) if len(self.words) else np.zeros(len(hashes), np.int64)
 
-    def pair_scores(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 P(second | first), from the pair's count or, without one, from its second word alone."""
-        first, second = (pairs >> np.uint64(20)).astype(np.int64), (pairs & np.uint64((1 << 20) - 1)).astype(np.int64)
-        with np.errstate(divide="ignore"):
-            seen = np.log10(discounted(counts, self.pair_factors) / np.maximum(self.counts[first], 1)) + self.scale[first]
-        return np.where(counts > 0, seen, self.backoff[first] + self.single[second])
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words with these counts, whatever comes before."""
+        return np.where(counts > 0, discounted(counts, self.word_factors) / self.total, self.unknown)
+
+    def route(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """What decides a pair's shard: one of its words, or the whole pair where that word is frequent."""
+        return np.where(self.places(words) > 0, pairs, words)
+
+
+def weights(used: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 backoff weight and scale of contexts whose seen successors have the mass ``used``, and ``reached`` alone."""
+    full = 1 - reached < 1e-9  # no successor is left to back off to
+    left = np.where(full, 1, np.maximum(1 - used, 1e-12))
+    return np.log10(left / np.where(full, 1, 1 - reached)), np.where(full & (used > 0), -np.log10(np.where(used > 0, used, 1)), 0.0)
 
 
 def tokens_of(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,37 +117,81 @@ def tokens_of(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.insert(hashes, bounds[1:], END), bounds + n
 
 
-def pairs_of(contexts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each token's context pair with the one before it; a text's first follows an end."""
-    before = np.roll(contexts, 1)
-    before[bounds[:-1]] = contexts[bounds[1:] - 1]
-    return before.astype(np.uint64) << np.uint64(20) | contexts.astype(np.uint64)
+def before(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token before each one; a text's first follows an end."""
+    out = np.roll(hashes, 1)
+    out[bounds[:-1]] = END
+    return out
+
+
+def pairs_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each two words in their order."""
+    return mix(first * np.uint64(3) + second)
+
+
+def opened(blob: bytes, column: str) -> np.ndarray:
+    """A packed column of a table of pairs, whose rows are ordered by first words, as these shrink most."""
+    return unpack_sorted(blob) if column == "first" else unpack(blob, "<u8")
 
 
-def count_keys(docs: DataFrame, kind: int, model: Model | None, n_shards: int, path: str) -> DataFrame:
-    """Count the words (or context pairs) of all documents into a table with a row for each shard."""
+def joined(group: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(opened(b, column) for b in group.column(column).to_pylist())])
+
+
+def count_words(docs: DataFrame, n_shards: int, path: str) -> DataFrame:
+    """Count the words of all documents into a table with a row for each shard."""
     def count(batches):
         hasher = WordHasher()
         for batch in batches:
-            hashes, bounds = tokens_of(hasher, batch.column("text"))
-            keys = hashes if kind == WORDS else pairs_of(model.contexts(hashes), bounds)
-            keys, counts = np.unique(keys, return_counts=True)
-            rows = [(kind, k, pack_sorted(keys[at]), pack(counts[at].astype("<u8"))) for k, at in parcels(keys, n_shards)]
-            yield as_rows(rows, names, types)
+            keys, counts = np.unique(tokens_of(hasher, batch.column("text"))[0], return_counts=True)
+            yield as_rows([(k, pack_sorted(keys[at]), pack(counts[at].astype("<u8"))) for k, at in parcels(keys, n_shards)], names, types)
 
     def add_up(group: pa.Table) -> pa.Table:
         keys = np.concatenate([unpack_sorted(b) for b in group.column("keys").to_pylist()])
-        counts = np.concatenate([unpack(b, "<u8") for b in group.column("counts").to_pylist()])
-        keys, counts = gather(keys, counts)
-        row = (kind, group.column("shard")[0].as_py(), pack_sorted(keys), pack(counts))
-        return pa.Table.from_batches([as_rows([row], names, types)])
+        keys, counts = gather(keys, joined(group, "counts"))
+        return pa.Table.from_batches([as_rows([(group.column("shard")[0].as_py(), pack_sorted(keys), pack(counts))], names, types)])
 
-    names, types = ["kind", "shard", "keys", "counts"], [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    names, types = ["shard", "keys", "counts"], [pa.int32(), pa.binary(), pa.binary()]
     docs.select("text").mapInArrow(count, COUNT_SCHEMA).groupBy("shard").applyInArrow(add_up, COUNT_SCHEMA) \
         .write.option("compression", "none").parquet(path)
     return docs.sparkSession.read.schema(COUNT_SCHEMA).parquet(path)
 
 
+def count_pairs(docs: DataFrame, words: DataFrame, model: Model, n_shards: int, path: str) -> DataFrame:
+    """Count the pairs of all documents, by shards of their second word, whose own count is added (seconds)."""
+    names, types = ["shard", "first", "second", "counts", "seconds"], [pa.int32(), *[pa.binary()] * 4]
+
+    def count(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            second, bounds = tokens_of(hasher, batch.column("text"))
+            first = before(second, bounds)
+            pairs, at, counts = np.unique(pairs_of(first, second), return_index=True, return_counts=True)
+            order = np.argsort(first[at])
+            first, second, pairs, counts = first[at][order], second[at][order], pairs[order], counts[order]
+            yield as_rows([(k, pack_sorted(first[at]), pack(second[at]), pack(counts[at].astype("<u8")), None)
+                           for k, at in parcels(model.route(second, pairs), n_shards)], names, types)
+
+    def add_up(group: pa.Table, table: pa.Table) -> pa.Table:
+        if not len(group):
+            return pa.Table.from_batches([as_rows([], names, types)])
+        first, second, counts = (joined(group, c) for c in ("first", "second", "counts"))
+        pairs = pairs_of(first, second)
+        _, at = np.unique(pairs, return_index=True)
+        order = np.argsort(first[at])
+        first, second, counts = first[at][order], second[at][order], gather(pairs, counts)[1][order]
+        place, own = model.places(second), np.zeros(len(second), np.uint64)
+        own[place > 0] = model.counts[place[place > 0]]
+        if len(table):
+            keys, known = unpack_sorted(table.column("keys")[0].as_py()), joined(table, "counts")
+            own[place == 0] = known[np.searchsorted(keys, second[place == 0])]
+        return pa.Table.from_batches([as_rows([(group.column("shard")[0].as_py(), pack_sorted(first), *map(pack, (second, counts, own)))], names, types)])
+
+    docs.select("text").mapInArrow(count, PAIR_SCHEMA).groupBy("shard").cogroup(words.groupBy("shard")) \
+        .applyInArrow(add_up, PAIR_SCHEMA).write.option("compression", "none").parquet(path)
+    return docs.sparkSession.read.schema(PAIR_SCHEMA).parquet(path)
+
+
 def of_counts(table: DataFrame) -> tuple[np.ndarray, int, int]:
     """How many keys occur 0 to LAST + 1 times, the sum of all counts, and the number of keys."""
     def tally(batches):
@@ -163,59 +222,93 @@ def word_model(table: DataFrame) -> Model:
 
     rows = table.select("keys", "counts").mapInArrow(frequent, "word long, n long").toArrow()  # at most 1 / FREQUENT
     words, counts = gather(rows.column("word").to_numpy().view(np.uint64), rows.column("n").to_numpy())
-    model = Model(tokens, types, words, np.concatenate([[tokens - counts.sum()], counts]), factors, float(total), unknown / total)
-    own = discounted(counts, factors) / total
-    model.single = np.log10(np.concatenate([[max(1 - own.sum(), unknown / total)], own]))
-    return model
+    return Model(tokens, types, words, np.concatenate([[0], counts]), factors, float(total), unknown / total)
 
 
-def add_backoff(model: Model, table: DataFrame) -> None:
-    """Discounts, backoff weights and the scores of the most frequent pairs, from the table of pair counts."""
-    model.pair_factors = discounts(of_counts(table)[0])
+def add_backoff(model: Model, pairs: DataFrame) -> None:
+    """Discounts of pairs and the weights of frequent contexts, from the table of pair counts."""
+    model.pair_factors = discounts(of_counts(pairs)[0])
     n = len(model.counts)
-    head = np.sort(np.argsort(-model.counts, kind="stable")[:HEAD])
 
     def sums(batches):
         for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                pairs, counts = unpack_sorted(keys), unpack(counts, "<u8").astype(np.int64)
-                first, second = (pairs >> np.uint64(20)).astype(np.int64), (pairs & np.uint64((1 << 20) - 1)).astype(np.int64)
-                seen, alone = discounted(counts, model.pair_factors), 10 ** model.single[second]
-                by_first = [np.bincount(first, weights=w, minlength=n) for w in (seen, alone)]
-                own = np.flatnonzero(by_first[0])
-                top = np.isin(first, head) & np.isin(second, head)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([own, pairs[top].astype(np.int64) + (1 << 41)])),
-                     pa.array(np.concatenate([by_first[0][own], counts[top].astype(float)])),
-                     pa.array(np.concatenate([by_first[1][own], np.zeros(top.sum())]))], ["key", "seen", "alone"])
-
-    rows = table.select("keys", "counts").mapInArrow(sums, "key long, seen double, alone double") \
-        .groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("alone").alias("alone")).toArrow()  # contexts and head pairs
-    key, seen, alone = (rows.column(c).to_numpy() for c in ("key", "seen", "alone"))
-    own, used, reached = key < 1 << 41, np.zeros(n), np.zeros(n)
-    used[key[own]], reached[key[own]] = seen[own] / np.maximum(model.counts[key[own]], 1), alone[own]
-    full = 1 - reached < 1e-9  # no successor is left to back off to
-    left = np.where(full, 1, np.maximum(1 - used, 1e-12))
-    model.backoff = np.log10(left / np.where(full, 1, 1 - reached))
-    model.scale = np.where(full & (used > 0), -np.log10(np.where(used > 0, used, 1)), 0.0)
-    pairs = (head[:, None].astype(np.uint64) << np.uint64(20) | head[None].astype(np.uint64)).ravel()
-    order = np.argsort(key[~own])
-    known, counts = (key[~own][order] - (1 << 41)).astype(np.uint64), seen[~own][order].astype(np.int64)
-    at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-    found = np.where(known[at] == pairs, counts[at], 0) if len(known) else np.zeros(len(pairs), np.int64)
-    model.head, model.head_scores = head, model.pair_scores(pairs, found)
-
-
-def fit(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
-    """The model of all ``texts`` and the tables of its word and pair counts, a row for each shard."""
-    n_shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            for row in range(batch.num_rows):
+                first, counts, seconds = (opened(batch.column(c)[row].as_py(), c) for c in ("first", "counts", "seconds"))
+                place, counts = model.places(first), counts.astype(np.int64)
+                seen, alone = (np.bincount(place, weights=w, minlength=n)
+                               for w in (discounted(counts, model.pair_factors), model.alone(seconds.astype(np.int64))))
+                own = np.flatnonzero(seen[1:]) + 1
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(seen[own]), pa.array(alone[own])], ["place", "seen", "alone"])
+
+    rows = pairs.select("first", "counts", "seconds").mapInArrow(sums, "place long, seen double, alone double") \
+        .groupBy("place").agg(F.sum("seen").alias("seen"), F.sum("alone").alias("alone")).toArrow()  # at most 1 / FREQUENT
+    place, used, reached = rows.column("place").to_numpy(), np.zeros(n), np.zeros(n)
+    used[place], reached[place] = rows.column("seen").to_numpy() / model.counts[place], rows.column("alone").to_numpy()
+    model.backoff, model.scale = weights(used, reached)
+
+
+def score_pairs(pairs: DataFrame, model: Model, n_shards: int, path: str) -> DataFrame:
+    """By shards of the first word: each pair's correction, and the backoff weights of contexts that aren't frequent."""
+    names, types = ["shard", "first", "second", "counts", "seconds"], [pa.int32(), *[pa.binary()] * 4]
+
+    def send(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = [opened(batch.column(c)[row].as_py(), c) for c in names[1:]]
+                yield as_rows([(k, pack_sorted(own[0][at]), *(pack(x[at]) for x in own[1:])) for k, at in parcels(model.route(own[0], pairs_of(*own[:2])), n_shards)], names, types)
+
+    def score(group: pa.Table) -> pa.Table:
+        first, second, counts, seconds = (joined(group, c) for c in names[1:])
+        counts, alone = counts.astype(np.int64), model.alone(seconds.astype(np.int64))
+        seen, place = discounted(counts, model.pair_factors), model.places(first)
+        contexts, at = np.unique(first, return_inverse=True)
+        total, used, reached = (np.bincount(at, weights=w) for w in (counts, seen, alone))
+        backoff, scale = weights(used / total, reached)  # a context's pairs are all here unless it is frequent
+        often = place > 0
+        total, backoff_of, scale = (np.where(often, known[place], own[at]) for known, own in
+                                    ((model.counts, total), (model.backoff, backoff), (model.scale, scale)))
+        scores = np.log10(seen / total) + scale - backoff_of - np.log10(alone)
+        keys, rare = pairs_of(first, second), model.places(contexts) == 0
+        order, shard = np.argsort(keys), group.column("shard")[0].as_py()
+        return pa.Table.from_batches([as_rows(
+            [(PAIRS, shard, pack_sorted(keys[order]), None, scores[order].tobytes()),
+             (WORDS, shard, pack_sorted(contexts[rare]), None, backoff[rare].tobytes())],
+            ["kind", "shard", "keys", "counts", "scores"], [pa.int32(), pa.int32(), *[pa.binary()] * 3])])
+
+    pairs.mapInArrow(send, PAIR_SCHEMA).groupBy("shard").applyInArrow(score, SCORE_SCHEMA) \
+        .write.option("compression", "none").parquet(path)
+    return pairs.sparkSession.read.schema(SCORE_SCHEMA).parquet(path)
+
+
+def add_head(model: Model, scores: DataFrame) -> None:
+    """The corrections of all pairs of the most frequent words."""
+    top = model.words[np.argsort(-model.counts[1:], kind="stable")[:HEAD]]
+    head = np.unique(pairs_of(np.repeat(top, len(top)), np.tile(top, len(top))))
+
+    def find(batches):
+        for batch in batches:
+            for keys, own in zip(batch.column("keys").to_pylist(), batch.column("scores").to_pylist()):
+                keys = unpack_sorted(keys)
+                at = np.flatnonzero(np.isin(keys, head))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), pa.array(np.frombuffer(own, "<f8")[at])], ["pair", "score"])
+
+    rows = scores.where(F.col("kind") == PAIRS).select("keys", "scores").mapInArrow(find, "pair long, score double").toArrow()  # at most HEAD ** 2
+    model.head, model.head_scores = head, np.zeros(len(head))
+    model.head_scores[np.searchsorted(head, rows.column("pair").to_numpy().view(np.uint64))] = rows.column("score").to_numpy()
+
+
+def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of all ``texts``, and the table of its word counts, backoff weights and pairs' corrections."""
+    n_shards = max(LEAST_SHARDS, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     path = new_work_dir(texts.sparkSession, "backoff-model")
     ship_library()
-    words = count_keys(texts, WORDS, None, n_shards, f"{path}/words")
+    words = count_words(texts, n_shards, f"{path}/words")
     model = word_model(words)
-    pairs = count_keys(texts, PAIRS, model, n_shards, f"{path}/pairs")
+    pairs = count_pairs(texts, words, model, n_shards, f"{path}/pairs")
     add_backoff(model, pairs)
-    return model, words, pairs
+    scores = score_pairs(pairs, model, n_shards, f"{path}/scores")
+    add_head(model, scores)
+    return model, scores.union(words.select(F.lit(WORDS), "shard", "keys", "counts", F.lit(None).cast("binary")))
 
 
 def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -228,8 +321,8 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     itself; without training texts every token counts as unknown; further
     columns are ignored.
     """
-    n_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model, words, pairs = fit(docs.where(is_training).select(F.col("text").cast("string")))
+    n_shards = max(LEAST_SHARDS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    model, tables = fit(docs.where(is_training).select(F.col("text").cast("string")))
     names = ["kind", "shard", "batch", "keys", "docs", "n"]
     types = [pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.int64()]
     base = np.log10(model.tokens + model.types + 1.0)
@@ -237,47 +330,55 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     def ask(batches):
         """Of each batch what is known here, and for each shard its keys with their documents."""
         hasher = WordHasher()
-        place = np.full(len(model.counts), -1)
-        place[model.head] = np.arange(len(model.head))
-        for number, batch in enumerate(batches):
+        pieces = (batch.slice(k, MOST_DOCS) for batch in batches for k in range(0, batch.num_rows, MOST_DOCS))
+        for number, batch in enumerate(pieces):
             ids, n = batch.column("doc_id").cast(pa.int64()), batch.num_rows
             hashes, bounds = tokens_of(hasher, batch.column("text"))
-            contexts, doc = model.contexts(hashes), np.repeat(np.arange(n), np.diff(bounds))
-            both = pairs_of(contexts, bounds)
-            a, b = place[(both >> np.uint64(20)).astype(np.int64)], place[contexts]
-            here, rare = (a >= 0) & (b >= 0), contexts == 0
-            score = np.bincount(doc[here], model.head_scores[a[here] * len(model.head) + b[here]], n)
-            add_one = np.bincount(doc, np.where(rare, 0, np.log10(model.counts[contexts] + 1.0)) - base, n)
+            place, doc = model.places(hashes), np.repeat(np.arange(n), np.diff(bounds))
+            first, rare = before(hashes, bounds), place == 0
+            both = pairs_of(first, hashes)
+            at = np.minimum(np.searchsorted(model.head, both), max(len(model.head) - 1, 0))
+            here = model.head[at] == both if len(model.head) else np.zeros(len(both), bool)
+            # each token of a text is followed by one, its end by the first
+            score = np.bincount(doc, np.where(rare, 0, np.log10(model.alone(model.counts[place])) + model.backoff[place]), n)
+            score += np.bincount(doc[here], model.head_scores[at[here]], n)
+            add_one = np.bincount(doc, np.where(rare, 0, np.log10(model.counts[place] + 1.0)) - base, n)
             known = np.bincount(doc[~rare], minlength=n)
             name = f"{TaskContext.get().partitionId()}-{number}"
             own = np.concatenate([score, add_one, known, np.diff(bounds)]).astype("<f8")
             rows = [(OWN, (TaskContext.get().partitionId() + number) % n_shards, name, own.tobytes(), pack_ids(ids), n)]
-            for kind, keys, of in ((PAIRS, both[~here], doc[~here]), (WORDS, hashes[rare], doc[rare])):
+            for kind, keys, of, route in ((PAIRS, both[~here], doc[~here], model.route(first[~here], both[~here])),
+                                          (WORDS, hashes[rare], doc[rare], hashes[rare])):
                 order = np.argsort(keys)
                 keys, of = keys[order], of[order].astype("<u4")
-                rows += [(kind, k, name, pack_sorted(keys[at]), pack(of[at]), n) for k, at in parcels(keys, n_shards)]
+                rows += [(kind, k, name, pack_sorted(keys[at]), pack(of[at]), n) for k, at in parcels(route[order], n_shards)]
             yield as_rows(rows, names, types)
 
     def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
         """One shard's sums for the documents of each batch."""
         rows = []
-        if len(table):
-            known, counts = unpack_sorted(table.column("keys")[0].as_py()), unpack(table.column("counts")[0].as_py(), "<u8").astype(np.int64)
-        else:
-            known, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        counted, scored = (np.zeros(1, np.uint64), np.zeros(1, np.int64)), (np.zeros(1, np.uint64), np.zeros(1))
+        for keys, counts, scores in zip(*(table.column(c).to_pylist() for c in ("keys", "counts", "scores"))):
+            keys = unpack_sorted(keys)
+            if len(keys) and counts is not None:
+                counted = keys, unpack(counts, "<u8").astype(np.int64)
+            elif len(keys):
+                scored = keys, np.frombuffer(scores, "<f8")
+
+        def look_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(known[0], keys), len(known[0]) - 1)
+            return np.where(known[0][at] == keys, known[1][at], 0)
+
         for row in range(len(asked)):
             kind, _, name, keys, of, n = (asked.column(c)[row].as_py() for c in names)
             if kind == OWN:
                 rows.append((name, keys, of, n))
                 continue
             keys, of = unpack_sorted(keys), unpack(of, "<u4").astype(np.int64)
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            found = np.where(known[at] == keys, counts[at], 0)
-            if kind == PAIRS:
-                sums = [np.bincount(of, model.pair_scores(keys, found), n)]
-            else:
-                alone = np.where(found > 0, discounted(found, model.word_factors) / model.total, model.unknown)
-                sums = [np.bincount(of, np.log10(alone) - model.single[0], n), np.bincount(of, np.log10(found + 1.0), n),
+            sums = [np.bincount(of, look_up(scored, keys), n)]
+            if kind == WORDS:
+                found = look_up(counted, keys)
+                sums = [sums[0] + np.bincount(of, np.log10(model.alone(found)), n), np.bincount(of, np.log10(found + 1.0), n),
                         np.bincount(of[found > 0], minlength=n)]
             rows.append((name, pack(np.concatenate(sums).astype("<f8")), None, n))
         return pa.Table.from_batches([as_rows(rows, ["batch", "sums", "ids", "n"], [pa.string(), pa.binary(), pa.binary(), pa.int64()])])
@@ -298,7 +399,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
 
     asked = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(ask, "kind int, shard int, batch string, keys binary, docs binary, n long")
-    answers = asked.groupBy("kind", "shard").cogroup(words.union(pairs).groupBy("kind", "shard")) \
+    answers = asked.groupBy("kind", "shard").cogroup(tables.groupBy("kind", "shard")) \
         .applyInArrow(answer, "batch string, sums binary, ids binary, n long")
     return answers.groupBy("batch").applyInArrow(
         finish, "doc_id long, n_tokens long, n_known long, train_tokens long, add_one double, score double")
