@@ -95,6 +95,30 @@ class WordHasher:
         return hashes.T if self.prefixes else hashes[0], np.cumsum(np.concatenate(counts))
 
 
+def cut_words(column: pa.Array, separators: bytes, lower: bool = True) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The longest runs of bytes that are no ``separators`` (ASCII) in each text.
+
+    Returns the words as strings, with ``lower`` A-Z as a-z; the n + 1
+    offsets of each text's words; and where in the texts' bytes each word
+    begins, with one more entry for their end.
+    """
+    data, offsets = text_bytes(column)
+    solid = np.ones(256, bool)
+    solid[list(separators)] = False
+    solid = solid[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    before, after = np.append(False, solid), np.append(solid, False)
+    starts = np.flatnonzero(after[:-1] & (~before[:-1] | edge[:-1]))
+    ends = np.flatnonzero(solid & (~after[1:] | edge[1:])) + 1
+    kept = data[solid]
+    if lower:
+        kept = np.where((kept >= 65) & (kept <= 90), kept + 32, kept).astype(np.uint8)
+    bounds = np.append(0, np.cumsum(ends - starts))
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(kept))
+    return words, np.searchsorted(starts, offsets), np.append(starts, len(data))
+
+
 def pack(values: np.ndarray, level: int = 1) -> bytes:
     """Byte planes of an integer array, each compressed with zstandard; small or sorted deltas shrink most."""
     values = np.ascontiguousarray(values)
@@ -128,6 +152,20 @@ def unpack_sorted(blob: bytes) -> np.ndarray:
     return np.cumsum(unpack(blob, "<u8"), dtype=np.uint64)
 
 
+def pack_strings(strings: pa.Array) -> bytes:
+    """Lengths and bytes of a large_string array, compressed; sorted strings shrink most."""
+    data, bounds = text_bytes(strings)
+    lengths = pack(np.diff(bounds).astype("<u4"))
+    return np.array([len(lengths), len(data)], "<u8").tobytes() + lengths + zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(data))
+
+
+def unpack_strings(blob: bytes) -> pa.Array:
+    middle, size = (int(x) for x in np.frombuffer(blob, "<u8", 2))
+    bounds = np.append(0, np.cumsum(unpack(blob[16:16 + middle], "<u4"), dtype=np.int64))
+    data = zstandard.ZstdDecompressor().decompress(blob[16 + middle:], max_output_size=size) if size else b""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 def parcels(keys: np.ndarray, n_shards: int) -> list[tuple[int, np.ndarray]]:
     """For each shard with keys its number and the positions of its keys; ascending ``keys`` stay so."""
     shard = (mix(keys) % np.uint64(n_shards)).astype(np.int32)

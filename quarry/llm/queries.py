@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, fingerprints, katz, lines, packing, shingles, substrings, token_files, top_k, toxicity
+from quarry.llm import byte_bpe, fingerprints, katz, lines, packing, phrases, ranking, shingles, substrings, token_counts, token_files, top_k, toxicity
 from quarry.session import new_work_dir
 from quarry.sources.tables import load_table
 
@@ -86,3 +86,19 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     """What is left of every document without strings of 50 bytes that an earlier document holds."""
     found = substrings.remove_repeated_strings(load_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose two or three words belong together most."""
+    return phrases.top_phrases(load_table(spark, tables_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best, to see where benchmark texts have leaked."""
+    return ranking.rank_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, and whether it is too long for a window of 2048."""
+    found = token_counts.count_tokens(load_table(spark, tables_dir, "documents"), WORD_VOCABULARY)
+    return found.withColumn("over_limit", F.col("n_tokens") > 2048)
