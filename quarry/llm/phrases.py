@@ -25,7 +25,7 @@ BLANKS = b" \t"
 #: Characters that end a piece of text; no phrase reaches beyond one.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text whose phrases are merged before they travel, and of text for each shard that counts them.
-SLICE_BYTES, SHARD_BYTES = 1 << 23, 1 << 23
+SLICE_BYTES, SHARD_BYTES = 1 << 22, 1 << 22
 #: Groups in which the best phrases of a language are found before they are ranked together.
 SPREAD = 256
 #: Counts of up to 15 digits give products that only decimals hold.
