@@ -105,7 +105,7 @@ def test_compaction_rows_unchanged_and_fewer_files(spark, scratch, sf001):
     assert report.files_rewritten >= 2 and report.files_added >= 1
     assert table.read().exceptAll(purchases).count() == 0
     assert purchases.exceptAll(table.read()).count() == 0
-    assert table.read(0).count() == purchases.count()
+    assert table.read(1).count() == purchases.count()
     assert table.read().schema == purchases.schema
 
 
@@ -169,3 +169,44 @@ def test_compaction_of_a_path_with_a_space_keeps_every_row(spark, scratch):
     table.create(spark.range(500).toDF("id"), 12)
     table.compact()
     assert sorted(r.id for r in table.read().collect()) == list(range(500))
+
+
+def test_history_of_a_table_through_tags_compaction_and_expiry(spark, scratch):
+    from quarry.plans.maintenance import main
+
+    days = [dt.datetime(2026, 3, d) for d in range(1, 11)]
+    table = VersionedTable(spark, f"{scratch}/ops/orders", "ops.orders")
+    assert table.append(spark.createDataFrame([], "id int, day timestamp_ntz"), days[0]) == 1
+    rows = spark.createDataFrame([(k, days[1 + k % 8]) for k in range(80)] + [(0, days[1])], "id int, day timestamp_ntz")
+    assert table.append_each(rows.repartition(4), F.col("day")) == list(range(2, 10))
+    assert [table.read(v).count() for v in (1, 2, 9)] == [0, 11, 81]
+    assert table.tag("kept", requested_at=days[3]).version_id == 4
+    assert table.tag("kept", 2).outcome == "exists" and table.tag("short-lived", 3, 1, days[3]).outcome == "created"
+    assert table.tag("bad name!").outcome == "invalid_name" and table.tag("later", 99).outcome == "missing_version"
+    main(["--warehouse", scratch, "--table", "ops.orders", "--compact", "--expire-snapshots", "--retention-days", "2", "--now", "2026-03-10T00:00:00"])
+    left = {r.version_id for r in table.versions().collect()}
+    assert left == {4, 8, 9, 10}  # a pin holds 4, 3's has ended
+    for version in (1, 2, 3, 5, 6, 7, 11):
+        with pytest.raises(ValueError, match="expired"):
+            table.read(version)
+    assert {v: table.read(v).count() for v in left} == {4: 31, 8: 71, 9: 81, 10: 81}
+    assert table.read("kept").exceptAll(rows.where(F.col("day") <= days[3])).isEmpty()
+    assert table.manifest().count() == 1 < table.manifest(9).count()
+    assert table.unused_files().isEmpty()  # version 9 still reads every file
+    assert table.expire(dt.datetime(2026, 6, 1)) == [8, 9]
+    unused = {r.file_path for r in table.unused_files().collect()}
+    assert unused and not unused & {r.file_path for v in (4, 10) for r in table.manifest(v).collect()}
+    assert table.append(rows) == 11 and table.read().count() == 162 and table.read(10).count() == 81
+
+
+def test_compaction_in_several_rounds_writes_one_file_for_each_group(spark, scratch, monkeypatch):
+    from quarry.operators import compaction
+
+    monkeypatch.setattr(compaction, "ROUND_GROUPS", 2)
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.create(spark.range(3000).selectExpr("id", "cast(id as string) AS text"), 40)
+    size = table.manifest().agg(F.max("size_bytes")).first()[0]
+    report = table.compact(target_bytes=12 * size)
+    assert report.files_added >= 5 and report.files_after == table.manifest().count() == 40 - report.files_rewritten + report.files_added
+    assert sorted(r.id for r in table.read().collect()) == list(range(3000))
+    assert table.compact(target_bytes=1).version == report.version
