@@ -6,8 +6,10 @@ follow the permissive reading of the literal instead of failing:
 
 * text literal against a non-text column: the literal is read as the
   column's type with ``try_cast``; an unreadable literal matches nothing;
-* numeric literal against a text column: the column is read as the
-  literal's numeric type (``5`` matches ``'5'`` and ``'05'``);
+* numeric or boolean literal against a text column: the column is read as
+  the literal's type (``5`` matches ``'5'`` and ``'05'``);
+* a literal that no value of the column can equal, such as a number against
+  a date, a list or null, matches nothing;
 * ``IN`` with mixed types compares both sides as text;
 * numeric against numeric is left to Spark's own widening.
 
@@ -36,14 +38,16 @@ def _text_family(dtype: T.DataType) -> bool:
 
 
 def coerce_pair(column: Column, dtype: T.DataType, value: Any) -> tuple[Column, Column]:
-    """Column and literal expressions to compare under the lenient rules."""
-    if value is None:
-        return column, F.lit(None)
-    if isinstance(value, str) and not _text_family(dtype):
-        return column, F.lit(value).try_cast(dtype)
-    if _is_number(value) and _text_family(dtype):
-        return column.try_cast("double"), F.lit(value)
-    return column, F.lit(value)
+    """Column and literal expressions to compare under the lenient rules; nulls where nothing can match."""
+    nothing = F.lit(None).cast("string"), F.lit(None).cast("string")
+    if value is None or isinstance(value, (list, dict)) or isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return nothing
+    if isinstance(value, str):
+        return column, F.lit(value) if _text_family(dtype) else F.lit(value).try_cast(dtype)
+    kind, same = ("boolean", T.BooleanType) if isinstance(value, bool) else ("double", _NUMERIC)
+    if _text_family(dtype):
+        return column.try_cast(kind), F.lit(value)
+    return (column, F.lit(value)) if isinstance(dtype, same) else nothing
 
 
 def lenient_in(column: Column, dtype: T.DataType, values: list[Any]) -> Column:

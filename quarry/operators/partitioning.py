@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import session_setting
+
 # Preferred temporal partition columns, in priority order.
 TEMPORAL_PRIORITY = ["date", "event_date", "created_date", "transaction_date", "timestamp",
                      "created_at", "updated_at", "event_timestamp"]
@@ -118,32 +120,15 @@ def month_of(col: str) -> Column:
 
 def write_partitioned(df: DataFrame, path: str, part_col: str, source_col: str,
                       target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Write ``df`` partitioned by ``part_col`` = month of ``source_col``.
+    """Write ``df`` partitioned by ``part_col`` = month of ``source_col``, in files near ``target_bytes``.
 
-    Each partition value is spread over ``ceil(rows / rows_per_file)``
-    write tasks (a salt from the row hash), so a month holding a third of
-    the data is written by many tasks, each producing files near the
-    target size; ``maxRecordsPerFile`` caps every file.  Rows per file come
-    from a sampled row-size estimate.
+    Spark brings each month's rows together and, by the bytes that it has
+    then shuffled, splits a month that holds much of the data among many
+    tasks and gives small months to few.
     """
-    data = df.withColumn(part_col, month_of(source_col))
-    sample = data.sample(fraction=0.01, seed=7).limit(10_000)
-    est = sample.select(F.avg(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-                        .alias("b")).first()["b"]
-    row_bytes = max(16.0, float(est or 256.0))
-    rows_per_file = max(1, int(target_bytes / row_bytes))
-    counts = data.groupBy(part_col).agg(F.count(F.lit(1)).alias("_rows"))
-    spread = counts.select(part_col, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file))
-                           .cast("int").alias("_files"))
-    # One row per partition value: a bounded side (months), broadcast.
-    salted = (data.join(F.broadcast(spread), data[part_col].eqNullSafe(spread[part_col]), "left")
-              .drop(spread[part_col])
-              .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]),
-                                          F.col("_files"))))
-    n = max(1, int(spread.agg(F.sum("_files")).first()[0] or 1))
-    (salted.repartition(n, part_col, "_salt").drop("_files", "_salt")
-     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-     .partitionBy(part_col).parquet(path))
+    with session_setting(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes)):
+        (df.withColumn(part_col, month_of(source_col)).hint("rebalance", part_col)
+         .write.mode("overwrite").partitionBy(part_col).parquet(path))
 
 
 def month_partition_filter(part_col: str, source_col: str, low, high) -> Column:

@@ -233,7 +233,7 @@ def filter_predicate(df: DataFrame, item: FilterItem,
     dtype = types.get(item.column) or df.select(col).schema.fields[0].dataType
     if op == "LIKE":
         if item.value is None:
-            raise RequestError("invalid_value", "LIKE needs a non-null pattern")
+            return F.lit(False)
         text = col if isinstance(dtype, T.StringType) else col.cast("string")
         return text.like(str(item.value))
     if op == "IN":

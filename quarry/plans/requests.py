@@ -200,20 +200,20 @@ def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) ->
     so no copy of the table is cached):
 
     * without grouping, a request's size is ``least(count_if(filters),
-      limit)`` (a global aggregate is always one row): one count column per
-      request in a single aggregation;
+      limit)``: one count column per request in a single aggregation; a
+      global aggregate has one row, whatever the table holds;
     * with group keys, every row emits ``(request, key tuple)`` for the
       grouped requests whose filters it passes; map-side partial aggregation
       reduces that to distinct keys before the shuffle, and the distinct
       keys are counted per request.
 
-    A request that cannot run (a LIKE without a pattern) gives no row.
     """
     spark = table.sparkSession
     checked = validate_requests(requests, table.schema).where("valid")
     valid = checked.join(requests.select("request_id", "request"), "request_id")
     types = column_types(table.schema)
     parts: list[DataFrame] = []
+    single: list[tuple[int, int]] = []
     plain: list[tuple[int, Column, int | None]] = []
     grouped: list[tuple[int, Column, list[str], int | None]] = []
 
@@ -248,16 +248,13 @@ def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) ->
 
     for row in valid.select("request_id", "request").toLocalIterator():
         req = parse_request(row["request"])
-        try:
-            cond = combined_predicate(table, req, types=types)
-        except RequestError:
-            continue
+        cond = combined_predicate(table, req, types=types)
         cond = F.lit(True) if cond is None else cond
         limit = effective_limit(req)
         if req.aggregates and req.group_by:
             grouped.append((row["request_id"], cond, list(req.group_by), limit))
         elif req.aggregates:
-            plain.append((row["request_id"], F.lit(True), 1))
+            single.append((row["request_id"], 1))
         else:
             plain.append((row["request_id"], cond, limit))
         if len(plain) >= chunk:
@@ -266,8 +263,7 @@ def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) ->
             flush_grouped()
     flush_plain()
     flush_grouped()
-    sizes = _union_all(parts) if parts else spark.createDataFrame(
-        [], "request_id bigint, total_rows bigint")
+    sizes = _union_all([*parts, spark.createDataFrame(single, "request_id bigint, total_rows bigint")])
     batched = F.col("total_rows") > INLINE_ROW_LIMIT
     return sizes.select(
         "request_id", "total_rows",

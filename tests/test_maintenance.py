@@ -210,3 +210,22 @@ def test_compaction_in_several_rounds_writes_one_file_for_each_group(spark, scra
     assert report.files_added >= 5 and report.files_after == table.manifest().count() == 40 - report.files_rewritten + report.files_added
     assert sorted(r.id for r in table.read().collect()) == list(range(3000))
     assert table.compact(target_bytes=1).version == report.version
+
+
+def test_latest_version_is_found_across_days(spark):
+    # Made-up history: several versions a day, days without any, and requests at the same moments.
+    hours = lambda k: dt.datetime(2026, 3, 1) + dt.timedelta(hours=k)
+    history = [(k, table, hours(7 * (k // 2))) for k in range(40) for table in ("a.t", "b.t") if k % 11]
+    asked = [(n, table, hours(n)) for n in range(0, 160, 5) for table in ("a.t", "b.t", "c.t")]
+    versions = spark.createDataFrame(history, "version_id bigint, table_name string, committed_at timestamp_ntz")
+    requests = spark.createDataFrame(asked, "n int, table_name string, requested_at timestamp_ntz")
+    found = {(r.n, r.table_name): r._asof_version for r in mt.with_version_as_of(requests, versions).collect()}
+    assert found == {(n, table): max(((t, v) for v, own, t in history if own == table and t <= at), default=(None, None))[1] for n, table, at in asked}
+
+
+def test_large_months_are_split_and_small_ones_are_not(spark, scratch):
+    rows = spark.range(200_000).selectExpr("id", "uuid() AS text", "date_add(date'2026-03-01', if(id % 50 = 0, -40, 0)) AS day")
+    pt.write_partitioned(rows.repartition(8), f"{scratch}/months", "month", "day", target_bytes=2_000_000)
+    files = {m: len([f for f in os.listdir(f"{scratch}/months/{m}") if f.endswith(".parquet")]) for m in os.listdir(f"{scratch}/months") if m.startswith("month=")}
+    assert files["month=2026-01-01"] == 1 and 2 <= files["month=2026-03-01"] <= 8
+    assert spark.read.parquet(f"{scratch}/months").count() == 200_000

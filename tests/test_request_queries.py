@@ -122,3 +122,20 @@ def test_delivered_rows_follow_each_request(spark, tmp_path):
 def test_delivered_rows_are_as_many_as_requests_report(spark, sf001):
     delivered = {r.request_id: r["count"] for r in rq.request_result_rows(spark, sf001).groupBy("request_id").count().collect()}
     assert delivered == {r.request_id: r.total_rows for r in rq.query_request_execution(spark, sf001).collect() if r.total_rows}
+
+
+def test_odd_comparisons_match_nothing_and_stop_no_other_request(spark, tmp_path):
+    import datetime as dt
+
+    table = spark.createDataFrame([(1, "true", dt.date(2026, 3, 1), True), (2, "5", None, False)], "id int, note string, day date, paid boolean")
+    odd = [("note", "LIKE", None, 0), ("note", "=", True, 1), ("note", "!=", 5.5, 1), ("day", ">", 3, 0), ("day", "=", True, 0), ("paid", "=", 1, 0),
+           ("id", "=", False, 0), ("id", "=", [1], 0), ("id", "!=", {"a": 1}, 0), ("paid", "=", "true", 1), ("day", "<=", "2026-03-01", 1), ("id", "<", None, 0)]
+    asked = [(k, {"filters": [{"column": c, "operator": op, "value": v}]}) for k, (c, op, v, _) in enumerate(odd)]
+    asked.append((99, {"select": [{"column": "id", "aggregation": "count"}]}))
+    requests = spark.createDataFrame([(k, json.dumps(r)) for k, r in asked], "request_id bigint, request string")
+    expected = {k: n for k, (*_, n) in enumerate(odd)} | {99: 1}
+    assert {r.request_id: r.total_rows for r in rq.execute_requests(table, requests).collect()} == expected
+    delivered = {r.request_id: r["count"] for r in rq.deliver_requests(table, requests, str(tmp_path)).groupBy("request_id").count().collect()}
+    assert delivered == {k: n for k, n in expected.items() if n}
+    none = {r.request_id: r.total_rows for r in rq.execute_requests(table.limit(0), requests).collect()}
+    assert none == {k: int(k == 99) for k in expected}
