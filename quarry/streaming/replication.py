@@ -7,7 +7,7 @@ replica table per topic target in a ``ReplicaStore``:
   writes non-counting records to a quarantine, drops records of removed
   connections, and reduces the counting ones to latest entries per
   (topic, key, field) (``quarry.operators.replica.change_entries``);
-* the entries are written to ``_log/batch_id=<n>/target=<table>`` with
+* the entries are written to ``_log/part=<p>/batch_id=<n>/target=<table>`` with
   ``overwrite`` of that batch's own folder, so a batch that is re-run after a
   crash, or delivered twice, replaces exactly its earlier write;
 * the checkpoint records source offsets; Spark re-runs an uncommitted batch
@@ -17,15 +17,17 @@ Because entries combine by ``max`` over record positions, the order in which
 batches are applied does not matter and replays are harmless.
 
 Reading a replica merges its folded base with the log batches after it
-(merge-on-read); ``fold`` writes a new base into a new folder and then
-switches the base pointer, so readers never see a half-written base.
-Nothing is deleted: folded log batches are skipped by readers and can be
-removed by the storage's retention policy.
+(merge-on-read).  ``fold`` writes a new base into a new folder and then
+switches the table's pointer, which names the base and the first part of the
+log that is still needed, so readers never see a half-written base and never
+open what is folded.  Later batches go to that new part.  Nothing is deleted:
+parts that no table needs can be removed by the storage's retention policy.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +63,7 @@ class ReplicaStore:
         self.top = top.rstrip("/")
         self._build: int | None = None
         self._metas: dict[str, dict] | None = None
-        self._bases: dict[str, int] | None = None
+        self._bases: dict[str, dict] | None = None
 
     @property
     def root(self) -> str:
@@ -124,8 +126,12 @@ class ReplicaStore:
         Every write task writes its own share of each table's entries, so a
         table holding most changes is still written in parallel.
         """
-        (entries.write.mode("overwrite").partitionBy("target")
-         .parquet(f"{self.root}/_log/batch_id={batch_id}"))
+        part = None
+        while part != self.log_part():  # a fold in the meantime has opened a new part; entries may lie in both
+            part = self.log_part()
+            (entries.write.mode("overwrite").partitionBy("target")
+             .parquet(f"{self.root}/_log/part={part}/batch_id={batch_id}"))
+            self._bases = None
 
     def write_quarantine(self, records: DataFrame, batch_id: int) -> None:
         records.write.mode("overwrite").parquet(f"{self.root}/_quarantine/batch_id={batch_id}")
@@ -175,26 +181,42 @@ class ReplicaStore:
             self.metas()[table] = new_meta
 
     # -- reads ------------------------------------------------------------------------------
-    def base_version(self, table: str) -> int | None:
+    def bases(self) -> dict[str, dict]:
+        """Of each folded table: the version of its base, and the first part of the log after it."""
         if self._bases is None:
-            self._bases = {b["table"]: int(b["version"]) for b in self._read_all("_base")}
-        return self._bases.get(table)
+            self._bases = {b["table"]: b for b in self._read_all("_base")}
+        return self._bases
+
+    def base_version(self, table: str) -> int | None:
+        return self.bases().get(table, {}).get("version")
 
-    def log_entries(self, table: str | None = None) -> DataFrame:
-        log = self.spark.read.parquet(f"{self.root}/_log")
-        return log if table is None else log.where(F.col("target") == table)
+    def log_part(self) -> int:
+        """The part of the log that batches are written to."""
+        return max([b["part"] for b in self.bases().values()], default=0)
+
+    def log_entries(self, table: str | None = None) -> DataFrame | None:
+        """The log entries that a table needs beside its base, or those of all tables without one; None if no batch has come since the fold."""
+        first = self.bases()[table]["part"] if table in self.bases() else 0
+        parts = []
+        for part in range(first, self.log_part() + 1):
+            try:
+                parts.append(self.spark.read.parquet(f"{self.root}/_log/part={part}"))
+            except PySparkException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        own = F.col("target") == table if table is not None else ~F.col("target").isin(*self.bases()) if self.bases() else F.lit(True)
+        return reduce(DataFrame.unionByName, parts).where(own) if parts else None
 
     def entries(self, table: str, as_of: int | None = None) -> DataFrame:
         """Entries visible at batch ``as_of`` (default: latest)."""
-        base_v = self.base_version(table)
-        log = self.log_entries(table)
-        if as_of is not None:
-            log = log.where(F.col("batch_id") <= as_of)
         cols = [*rp.ENTRY_KEY, "at", "last", "last_delete", *rp.KIND_FLAGS]
-        if base_v is not None and (as_of is None or base_v <= as_of):
-            base = self.spark.read.parquet(f"{self.table_dir(table)}/base/v={base_v}").select(*cols)
-            return base.unionByName(log.where(F.col("batch_id") > base_v).select(*cols))
-        return log.select(*cols)
+        base_v, log, parts = self.base_version(table), self.log_entries(table), []
+        if log is not None and as_of is not None:
+            log = log.where(F.col("batch_id") <= as_of)
+        if base_v is not None:
+            parts.append(self.spark.read.parquet(f"{self.table_dir(table)}/base/v={base_v}").select(*cols))
+            log = log if log is None else log.where(F.col("batch_id") > base_v)  # a batch that came during the fold may lie in both
+        return reduce(DataFrame.unionByName, [*parts, *([] if log is None else [log.select(*cols)])])
 
     def columns(self, table: str) -> list[tuple[str, str]]:
         meta = self.meta(table)
@@ -214,17 +236,11 @@ class ReplicaStore:
 
     def current_rows(self) -> DataFrame:
         """(target_table, key, _cdc_op, _cdc_ts) of every live replica row."""
-        tables = self.tables()
-        parts = []
-        for table in tables:
-            base_v = self.base_version(table)
-            if base_v is not None:
-                parts.append(self.entries(table).withColumn("target", F.lit(table)))
-        folded = {t for t in tables if self.base_version(t) is not None}
-        log = self.log_entries().where(~F.col("target").isin(*folded)) if folded else self.log_entries()
-        entries = log.select("target", *rp.ENTRY_KEY, "at", "last", "last_delete", *rp.KIND_FLAGS)
-        for p in parts:
-            entries = entries.unionByName(p)
+        cols = ["target", *rp.ENTRY_KEY, "at", "last", "last_delete"]
+        parts = [self.entries(t).withColumn("target", F.lit(t)).select(*cols) for t in self.bases()]
+        if set(self.tables()) - set(self.bases()):
+            parts.append(self.log_entries().select(*cols))
+        entries = reduce(DataFrame.unionByName, parts)
         combined = (entries.groupBy("target", *rp.ENTRY_KEY)
                     .agg(F.max("at").alias("at"), F.max_by("last", "at").alias("last"),
                          F.max("last_delete").alias("last_delete")))
@@ -236,8 +252,9 @@ class ReplicaStore:
 
     # -- maintenance -------------------------------------------------------------------------
     def latest_batch(self, table: str) -> int | None:
-        row = self.log_entries(table).agg(F.max("batch_id")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        log = self.log_entries(table)
+        found = None if log is None else log.agg(F.max("batch_id")).first()[0]
+        return self.base_version(table) if found is None else int(found)
 
     def tag(self, table: str, name: str, version: int | None = None) -> int:
         """Tag a version (default: latest batch) of a replica table."""
@@ -269,9 +286,9 @@ class ReplicaStore:
                     self._write_json(f"{frozen}/_done", {"version": tagged})
         folded = rp.combine_entries(self.entries(table, as_of=version))
         folded.write.mode("overwrite").parquet(f"{self.table_dir(table)}/base/v={version}")
-        self._write_json(f"{self.table_dir(table)}/_base", {"table": table, "version": version})
-        self.base_version(table)
-        self._bases[table] = version
+        pointer = {"table": table, "version": version, "part": self.log_part() + (self.base_version(table) != version)}
+        self._write_json(f"{self.table_dir(table)}/_base", pointer)
+        self._bases = {**self.bases(), table: pointer}
         return version
 
 

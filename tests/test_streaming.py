@@ -98,6 +98,27 @@ def test_fold_keeps_rows_and_tagged_versions(spark, scratch, sf001):
     assert sorted(store.read_tag("crm.customers", "early").collect()) == early
 
 
+def test_reads_after_a_fold_open_only_later_log_files(spark, scratch, sf0001):
+    records = spark.read.parquet(f"{sf0001}/change_records.parquet")
+    day = F.to_date("timestamp")
+    records.where(day < "2026-03-15").repartition(2).write.parquet(f"{scratch}/src")
+    store, registry = f"{scratch}/store", f"{sf0001}/connections.parquet"
+    job = ReplicationJob(spark, store, registry)
+    job.run(stream(spark, sf0001, f"{scratch}/src", per_trigger=1), f"{scratch}/ck")
+    current = sorted(job.store.current_rows().collect())
+    maintenance = ReplicationJob(spark, store, registry).store  # a fold by another job, which the stream must notice
+    assert maintenance.fold("crm.customers") == 1 and maintenance.log_entries("crm.customers") is None
+    assert sorted(maintenance.current_rows().collect()) == current
+    assert not [f for f in maintenance.entries("crm.customers").inputFiles() if "/_log/" in f]
+    records.where(day >= "2026-03-15").repartition(1).write.mode("append").parquet(f"{scratch}/src")
+    job.run(stream(spark, sf0001, f"{scratch}/src", per_trigger=4), f"{scratch}/ck")
+    for reader in (job.store, ReplicationJob(spark, store, registry).store):
+        assert_same(reader.current_rows(), duck(sf0001), cdc.LIVE_REPLICA_KEYS_SQL)
+        opened = {f.split("/_log/")[1].split("/")[0] for f in reader.entries("crm.customers").inputFiles() if "/_log/" in f}
+        assert opened == {"part=1"}
+    assert maintenance.fold("crm.customers") == 2 == maintenance.fold("crm.customers")
+
+
 def test_rebuild_after_a_fold_sees_later_changes(spark, scratch, sf0001):
     records = spark.read.parquet(f"{sf0001}/change_records.parquet")
     day = F.to_date("timestamp") < "2026-03-20"
