@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans.cdc import CUSTOMERS_COLUMNS
 from quarry.session import new_work_dir
 from quarry.sources.tables import table_path
-from quarry.streaming.landing import land_records
+from quarry.streaming.landing import land_records, read_landed
 from quarry.streaming.replication import ReplicationJob, change_record_schema, file_change_stream
 
 # A pattern, which a stream reads alike whether the table is one file or a folder of files.
@@ -62,4 +62,4 @@ def log_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_record_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "landing")
     land_records(change_stream(spark, tables_dir), f"{root}/landed", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/landed")
+    return read_landed(spark, f"{root}/landed")

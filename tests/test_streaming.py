@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from quarry.plans import cdc
-from quarry.streaming.landing import land_records
+from quarry.streaming.landing import land_batch, land_records, read_landed
 from quarry.streaming.replication import (
     CheckpointMismatchError, ReplicationJob, change_record_schema, file_change_stream)
 
@@ -142,17 +142,37 @@ def test_landing_lands_each_record_once(spark, scratch, sf001):
     schema = records.schema
     src = file_change_stream(spark, f"{scratch}/src", schema, glob="*.parquet", max_files_per_trigger=1)
     land_records(src, f"{scratch}/landed", f"{scratch}/ck")
-    landed = spark.read.parquet(f"{scratch}/landed")
+    landed = read_landed(spark, f"{scratch}/landed")
     assert_same(landed, duck(sf001), cdc.LANDED_RECORDS_SQL)
     more = spark.read.parquet(f"{sf001}/change_records.parquet").limit(50)
     more.write.mode("append").parquet(f"{scratch}/src")
     src = file_change_stream(spark, f"{scratch}/src", schema, glob="*.parquet", max_files_per_trigger=1)
     land_records(src, f"{scratch}/landed", f"{scratch}/ck")
-    again = spark.read.parquet(f"{scratch}/landed")
+    again = read_landed(spark, f"{scratch}/landed")
     assert again.count() == landed.count()
     assert again.groupBy("topic", "partition", "offset").count().where(F.col("count") > 1).count() == 0
 
 
+def test_landed_offsets_are_remembered_as_intervals(spark, scratch, monkeypatch):
+    import random
+
+    from quarry.streaming import landing
+
+    monkeypatch.setattr(landing, "BUCKET", 64)
+    random.seed(2)
+    # made-up deliveries: offsets with a gap, in any order, many of them twice, one batch after a crash again
+    offsets = [k for k in range(1000) if k // 10 != 33]
+    random.shuffle(offsets)
+    batches = [offsets[:300], offsets[200:650], [], offsets[600:] + offsets[:50]]
+    for number in (0, 1, 1, 2, 3):
+        rows = [(b"k", b"v%d" % k, topic, k % 2, k, None) for k in batches[number] for topic in ("a", "b")] * 2
+        land_batch(spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"), number, scratch)
+    found = read_landed(spark, scratch)
+    assert sorted((r.topic, r.offset, r.value_text) for r in found.collect()) == [(t, k, f"v{k}") for t in "ab" for k in sorted(offsets)]
+    every = spark.createDataFrame([("a", 0, k) for k in range(100_000) if k % 50_000], "topic string, partition int, offset bigint")
+    assert landing.merged(landing.runs_of(every)).count() == 2
+
+
 def test_broker_stream_without_connector_fails_clearly(spark):
     from quarry.streaming.replication import MissingSourceError, broker_change_stream
     try:
