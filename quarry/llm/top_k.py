@@ -41,7 +41,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, block:
 
     A component x counts as floor(scale * x); the score is the inner product
     of those whole numbers, exact below 2**53, ties to the smaller vec_id.
-    Null vectors and those with null or non-finite components take no part;
+    Null vectors, those with null or non-finite components and rows without
+    a vec_id take no part;
     missing trailing components count as 0.  Rows with a query's own vec_id
     are no candidates; repeated candidates count each for itself and
     repeated queries once; further columns are ignored.  Queries and
@@ -52,7 +53,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, block:
     whole = vectors.select(
         F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
         F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("double")).alias("vector")) \
-        .where(F.col("embedding").isNotNull() & F.forall("embedding", lambda x: F.coalesce(finite(x), F.lit(False))))
+        .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", lambda x: F.coalesce(finite(x), F.lit(False))))
     counts = whole.agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).first()
     n_blocks, q_blocks = -(-counts.n // block) or 1, -(-counts.q // block) or 1
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")

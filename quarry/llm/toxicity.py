@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import WordHasher
+from quarry.llm.arrays import WordHasher, slices, text_bytes
 from quarry.session import ship_library
 
 PREFIXES = (4, 5, 6)
 WIDTHS = (1, 2, 3)
 #: The score at which a document counts as toxic where its language has no threshold of its own.
 CUT = 0.7
+#: Bytes of text that are scored together, so that a task's memory stays small.
+SCORED_BYTES = 1 << 21
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -188,7 +190,8 @@ def score_with(model: ConvolutionalClassifier) -> Callable[[str], Column]:
     def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(prefixes=PREFIXES)
         for column in columns:
-            yield pa.array(model.scores(*hasher(column)), pa.float64())
+            parts = [model.scores(*hasher(column.slice(first, last - first))) for first, last in slices(text_bytes(column)[1], SCORED_BYTES)]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 
     ship_library()
     return F.arrow_udf(scores, "double")

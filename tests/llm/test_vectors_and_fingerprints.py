@@ -25,7 +25,7 @@ def test_top_k_equals_brute_force(spark):
     vectors = {i: [random.gauss(0, 1) for _ in range(20)] for i in range(400)}
     vectors |= {i: vectors[10] for i in range(200, 260)}  # many equal scores
     vectors |= {7: None, 8: [1.0, None], 9: [math.nan] * 20, 20: [math.inf] * 20, 21: [], 30: [0.5] * 7}
-    docs = spark.createDataFrame([(i, v, 1) for i, v in vectors.items()], "vec_id long, embedding array<float>, q int")
+    docs = spark.createDataFrame([(i, v, 1) for i, v in vectors.items()] + [(None, [9.0] * 20, 1)], "vec_id long, embedding array<float>, q int")
     for block in (37, 8192):
         found = {}
         for r in top_k.top_k(docs, F.col("vec_id") % 10 == 0, 5, block=block, step=6).orderBy("rank").collect():
