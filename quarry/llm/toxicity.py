@@ -59,7 +59,7 @@ class ConvolutionalClassifier:
     def pooled(self, embedded: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each text's largest value of each filter; at: the row in ``embedded`` of each word, by text."""
         n, gap = len(bounds) - 1, max(WIDTHS)
-        # zero rows after each text keep a filter from reaching into the next
+        # zero rows after each text, where a filter has the value 0 whatever text comes next
         spread = np.full(len(at) + gap * n, len(embedded))
         spread[np.arange(len(at)) + gap * np.repeat(np.arange(n), np.diff(bounds))] = at
         starts = bounds[:-1] + gap * np.arange(n)
@@ -68,6 +68,7 @@ class ConvolutionalClassifier:
         for f, bias in zip(self.filters, self.bias):
             reach = len(spread) - len(f) + 1
             values = sum((embedded @ f[k])[spread[k:k + reach]] for k in range(len(f)))
+            values[spread[:reach] == len(embedded) - 1] = 0
             out.append(np.maximum.reduceat(values, starts) + bias if n else np.zeros((0, self.n_filters)))
         return np.maximum(np.hstack(out), 0)
 
