@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import vocabulary_path
-from quarry.session import ship_library
+from quarry.session import cut_lineage, ship_library
 
 #: Splits a text into the pre-tokens that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -83,7 +83,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, folder: str | None = None
     is_long = F.char_length("text") > chunk
     short = rows.where(F.coalesce(~is_long, F.lit(True))).select("doc_id", F.lit(0).alias("piece"), "text") \
         .mapInArrow(encode, "row long, piece int, ids binary").select(F.col("row").alias("doc_id"), "ids")
-    numbered = rows.where(is_long).withColumn("row", F.monotonically_increasing_id())
+    # written, as a lost part that is computed anew could number its rows differently
+    numbered = cut_lineage(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()))
     pieces = long_text_pieces(numbered, chunk, overlap).select("row", F.col("piece").cast("int"), "text") \
         .mapInArrow(encode, "row long, piece int, ids binary")
     whole = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("parts")) \

@@ -114,17 +114,18 @@ def with_next(docs: DataFrame) -> DataFrame:
     of the whole table), so that texts are shuffled once.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    own_id = F.col("doc_id").cast("long")
+    rows = docs.select(own_id.alias("id"), F.coalesce(own_id, F.lit((1 << 63) - 1)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.stat.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)
+    cuts = rows.stat.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts)
     cuts = sorted({int(c) for c in cuts})
     bucket = lambda c: F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= c)) if cuts else F.lit(0)
     firsts = rows.groupBy(bucket(F.col("doc_id")).alias("bucket")).agg(F.min("doc_id").alias("first")).orderBy("bucket").collect()
     before = {row.first: firsts[k - 1].bucket for k, row in enumerate(firsts)}
     copies = spark.createDataFrame(list(before.items()) or [(None, None)], "doc_id long, bucket int")
-    own = rows.select(bucket(F.col("doc_id")).alias("bucket"), F.lit(False).alias("copy"), "doc_id", "text")
-    following = rows.join(F.broadcast(copies), "doc_id").select("bucket", F.lit(True), "doc_id", "text")
-    return own.union(following).repartition(parts, "bucket").sortWithinPartitions("bucket", "copy", "doc_id", "text")
+    own = rows.select(bucket(F.col("doc_id")).alias("bucket"), F.lit(False).alias("copy"), "doc_id", "id", "text")
+    following = rows.join(F.broadcast(copies), "doc_id").select("bucket", F.lit(True), "doc_id", "id", "text")
+    return own.union(following).repartition(parts, "bucket").sortWithinPartitions("bucket", "copy", "doc_id", "text").drop("doc_id")
 
 
 def fingerprint_edits(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
@@ -133,8 +134,8 @@ def fingerprint_edits(docs: DataFrame, edit: Callable[[str, str], str]) -> DataF
     The next document is the one with the next higher doc_id, after the last
     the first.  Columns: doc_id, n_chars, edited, fingerprint,
     edited_fingerprint, next_fingerprint.  A null text counts as empty;
-    repeated ids follow each other by their text; an empty table gives no
-    rows; further columns are ignored.
+    repeated ids follow each other by their text; rows without an id come
+    last; an empty table gives no rows; further columns are ignored.
     """
     def over_neighbours(batches):
         hasher, held = PrefixHasher(), None

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import as_rows, byte_values, mix, pack, pack_sorted, parcels, powers, slices, text_bytes, unpack, unpack_sorted
@@ -189,11 +189,32 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         .applyInArrow(find, "row long, start long, end long")
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """What rows are told apart by: equal ones share it."""
+    return F.xxhash64(doc_id.cast("long"), F.coalesce(text.cast("string"), F.lit("")))
+
+
+def cut_characters(text: Column, spans: Column) -> Column:
+    """``text`` without the bytes of ``spans``; characters that a span cuts in half go too."""
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        out = []
+        for own, gone in zip(texts.to_pylist(), ranges.to_pylist()):
+            if gone:
+                data = own.encode()
+                edges = [0, *(x for s in gone for x in (s["start"], s["end"])), len(data)]
+                own = "".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2]))
+            out.append(own)
+        return pa.array(out, pa.string())
+
+    ship_library()
+    return F.arrow_udf(cut, "string")(text, spans)
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts in a document with a smaller doc_id.
 
-    Columns: doc_id, kept (the remaining UTF-8 bytes), n_bytes, n_removed
-    and spans (start and end of each removed run).  Strings are judged on
+    Columns: doc_id, kept (the remaining UTF-8 bytes), n_bytes, n_removed,
+    spans (start and end of each removed run) and row (see ``row_key``).  Strings are judged on
     the texts as given.  A null text counts as empty; rows that repeat a
     doc_id don't match each other, and equal ones lose the same bytes; rows
     without a doc_id count as last; further columns are ignored.
@@ -201,7 +222,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     ship_library()
     last = (1 << 63) - 1
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
-        .select(F.xxhash64("id", "text").alias("row"), "id", F.coalesce("id", F.lit(last)).alias("doc_id"), "text")
+        .select(row_key(F.col("id"), F.col("text")).alias("row"), "id", F.coalesce("id", F.lit(last)).alias("doc_id"), "text")
     spans = repeated_spans(rows, length).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches):
@@ -220,8 +241,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             removed = [n - len(k) for k, n in zip(kept, sizes)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                ["doc_id", "kept", "n_bytes", "n_removed", "spans"])
+                 pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), batch.column("row")],
+                ["doc_id", "kept", "n_bytes", "n_removed", "spans", "row"])
 
-    return rows.join(spans, "row", "left").select("id", "text", "spans") \
-        .mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>")
+    return rows.join(spans, "row", "left").select("id", "text", "spans", "row") \
+        .mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, row long")

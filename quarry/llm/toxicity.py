@@ -90,7 +90,7 @@ class ConvolutionalClassifier:
         likelier = np.log2(2 * (seen[1] + 4) / (seen[1] + rest + 8))
         self.vectors[:, 0] = likelier * np.abs(likelier)
 
-    def learn(self, texts: list[np.ndarray], labels: np.ndarray, rate: float, steps: int = 600) -> None:
+    def learn(self, texts: list[np.ndarray], labels: np.ndarray, rate: float, steps: int) -> None:
         """Stochastic gradient steps; a text's gradient flows through the words that the pooling chose."""
         weight = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())) * len(labels)
         for step, t in zip([rate] * steps, np.random.default_rng(self.seed).permutation(len(texts))):
@@ -117,20 +117,22 @@ class ConvolutionalClassifier:
                     np.add.at(self.vectors, chosen, -step * to_words[:, None, :])
 
 
-def train(texts: pa.Array, labels: np.ndarray, languages: list, epochs: int = 3) -> ConvolutionalClassifier:
+def train(texts: pa.Array, labels: np.ndarray, languages: list, epochs: int = 3, steps: int = 600) -> ConvolutionalClassifier:
     """A classifier of labelled texts with thresholds calibrated by language.
 
     Word associations counted on one half teach the filters on the other
     half and give it scores as for unseen texts; from those come the cut of
     all texts, which is shifted to ``CUT``, and that of each language with
-    at least 20 texts of either label.  Without both labels every score is
-    the share of label 1.
+    at least 20 texts of either label.  Associations come from all texts;
+    each of the two passes of an epoch adjusts the filters on ``steps`` of
+    them at most, drawn at random.  Texts of one label alone teach nothing:
+    every score is then 0.5, below the cut.
     """
     model = ConvolutionalClassifier()
     hashes, bounds = WordHasher(prefixes=PREFIXES)(texts)
     words = [model.words(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
     if len(set(labels.tolist())) < 2:
-        model.out[:], model.shift = 0, 4.0 if 1 in labels else -4.0
+        model.out[:], model.shift = 0, 0.0
         return model
     order = np.random.default_rng(0).permutation(len(words))
     # every other text of each label, so that both halves hold both
@@ -142,7 +144,7 @@ def train(texts: pa.Array, labels: np.ndarray, languages: list, epochs: int = 3)
         for fold in (half, ~half):
             model.seed += 1
             model.associate([words[k] for k in np.flatnonzero(fold)], labels[fold])
-            model.learn([words[k] for k in np.flatnonzero(~fold)], labels[~fold], rate=0.05 / (1 + epoch))
+            model.learn([words[k] for k in np.flatnonzero(~fold)], labels[~fold], 0.05 / (1 + epoch), steps)
     for fold in (half, ~half):
         model.associate([words[k] for k in np.flatnonzero(fold)], labels[fold])
         unseen[~fold] = model.scores(hashes, bounds)[~fold]

@@ -65,5 +65,7 @@ def test_fingerprints_of_edits(spark):
     same, half, none, empty = [r[0] for r in near.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
     assert same == 1 and 0.45 < half < 0.85 and none < 0.05 and empty == 0
     assert fingerprints.fingerprint_edits(docs.limit(0), queries.half_replaced).count() == 0
+    some = spark.createDataFrame([(None, "ab"), (1, "cd"), (2, "ef"), (3, "gh")], "doc_id long, text string")
+    assert {r.doc_id: r.edited for r in fingerprints.fingerprint_edits(some, queries.half_replaced).collect()} == {1: "ce", 2: "eg", 3: "ga", None: "ac"}
     twice = docs.where("doc_id = 1")
     assert fingerprints.fingerprint_edits(twice.union(twice), queries.half_replaced).count() == 2
