@@ -10,18 +10,20 @@ from __future__ import annotations
 import itertools
 import json
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import delivery
+from quarry.operators.matching import passed_requests
 from quarry.operators.request import (
-    DELIVERY_BATCH_ROWS, INLINE_ROW_LIMIT, RequestError, column_types, combined_predicate,
+    DELIVERY_BATCH_ROWS, INLINE_ROW_LIMIT, QueryRequest, RequestError,
     effective_limit, parse_request, run_request, validation_reason)
 from quarry.session import new_work_dir, ship_library
 from quarry.sources.tables import load_table, table_path
@@ -191,79 +193,38 @@ def query_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_requests(requests, _purchases(spark, tables_dir).schema)
 
 
-def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) -> DataFrame:
-    """Result size and delivery mode of every valid request.
+def valid_requests(requests: DataFrame, table: DataFrame, at_once: int) -> Iterator[list[tuple[int, QueryRequest]]]:
+    """Every valid request with its id, parsed, in lists of at most ``at_once``."""
+    valid = validate_requests(requests, table.schema).where("valid").select("request_id") \
+        .join(requests.select("request_id", "request"), "request_id").distinct()
+    rows = ((row.request_id, parse_request(row.request)) for row in valid.toLocalIterator())
+    while block := list(itertools.islice(rows, at_once)):
+        yield block
 
-    Requests are streamed from the validated request table with
-    ``toLocalIterator`` and answered ``chunk`` at a time, each chunk in one
-    scan of the table (only the columns the chunk's requests use are read,
-    so no copy of the table is cached):
 
-    * without grouping, a request's size is ``least(count_if(filters),
-      limit)``: one count column per request in a single aggregation; a
-      global aggregate has one row, whatever the table holds;
-    * with group keys, every row emits ``(request, key tuple)`` for the
-      grouped requests whose filters it passes; map-side partial aggregation
-      reduces that to distinct keys before the shuffle, and the distinct
-      keys are counted per request.
+def count_results(table: DataFrame, block: list[tuple[int, QueryRequest]]) -> DataFrame:
+    """request_id and total_rows of the requests in ``block``, from one scan of the table.
 
+    Each row names the requests it passes; Spark counts them by request and
+    group key before anything is shuffled.
     """
-    spark = table.sparkSession
-    checked = validate_requests(requests, table.schema).where("valid")
-    valid = checked.join(requests.select("request_id", "request"), "request_id")
-    types = column_types(table.schema)
-    parts: list[DataFrame] = []
-    single: list[tuple[int, int]] = []
-    plain: list[tuple[int, Column, int | None]] = []
-    grouped: list[tuple[int, Column, list[str], int | None]] = []
-
-    def capped(n: Column, limit: int | None) -> Column:
-        return (F.least(n, F.lit(limit)) if limit else n).cast("bigint")
-
-    def flush_plain() -> None:
-        if plain:
-            counts = table.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, cond, _) in enumerate(plain)])
-            rows = [F.struct(F.lit(rid).cast("bigint").alias("request_id"),
-                             capped(F.col(f"r{i}"), limit).alias("total_rows"))
-                    for i, (rid, _, limit) in enumerate(plain)]
-            parts.append(counts.select(F.inline(F.array(*rows))))
-            plain.clear()
-
-    def flush_grouped() -> None:
-        if grouped:
-            items = [F.when(cond, F.struct(F.lit(rid).cast("bigint").alias("request_id"),
-                                           F.to_json(F.struct(*[F.col(k).alias(f"k{j}") for j, k in enumerate(keys)]),
-                                                     {"ignoreNullFields": "false"}).alias("k")))
-                     for rid, cond, keys, _ in grouped]
-            emitted = table.select(F.explode(F.array(*items)).alias("e")).where(F.col("e").isNotNull())
-            counts = (emitted.select("e.request_id", "e.k").distinct()
-                      .groupBy("request_id").agg(F.count(F.lit(1)).alias("n")))
-            wanted = spark.createDataFrame([(rid, limit) for rid, _, _, limit in grouped],
-                                           "request_id bigint, lim bigint")
-            parts.append(wanted.join(counts, "request_id", "left").select(
-                "request_id",
-                F.when(F.col("lim").isNotNull(), F.least(F.coalesce("n", F.lit(0)), F.col("lim")))
-                .otherwise(F.coalesce("n", F.lit(0))).cast("bigint").alias("total_rows")))
-            grouped.clear()
-
-    for row in valid.select("request_id", "request").toLocalIterator():
-        req = parse_request(row["request"])
-        cond = combined_predicate(table, req, types=types)
-        cond = F.lit(True) if cond is None else cond
-        limit = effective_limit(req)
-        if req.aggregates and req.group_by:
-            grouped.append((row["request_id"], cond, list(req.group_by), limit))
-        elif req.aggregates:
-            single.append((row["request_id"], 1))
-        else:
-            plain.append((row["request_id"], cond, limit))
-        if len(plain) >= chunk:
-            flush_plain()
-        if len(grouped) >= chunk:
-            flush_grouped()
-    flush_plain()
-    flush_grouped()
-    sizes = _union_all([*parts, spark.createDataFrame(single, "request_id bigint, total_rows bigint")])
+    grouped = {n: r for n, (_, r) in enumerate(block) if r.aggregates and r.group_by}
+    keys = {k: [n for n, r in grouped.items() if k in r.group_by] for k in dict.fromkeys(k for r in grouped.values() for k in r.group_by)}
+    passed = table.select(F.explode(passed_requests(table, [r for _, r in block])).alias("request"), *[F.col(k).alias(f"c{j}") for j, k in enumerate(keys)])
+    groups = passed.groupBy("request", *[F.when(F.col("request").isin(*users), F.col(f"c{j}")).alias(f"k{j}") for j, users in enumerate(keys.values())]) \
+        .agg(F.count("*").alias("n"))
+    counts = groups.groupBy("request").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_groups"))
+    kind = lambda r: "one" if r.aggregates and not r.group_by else "groups" if r.aggregates else "rows"
+    wanted = table.sparkSession.createDataFrame([(n, request_id, kind(r), effective_limit(r)) for n, (request_id, r) in enumerate(block)],
+                                                "request int, request_id long, kind string, most long")
+    total = F.when(F.col("kind") == "one", 1).when(F.col("kind") == "groups", F.col("n_groups")).otherwise(F.col("n_rows"))
+    return wanted.join(counts, "request", "left").select("request_id", F.least(F.coalesce(total, F.lit(0)), "most").cast("long").alias("total_rows"))
+
+
+def execute_requests(table: DataFrame, requests: DataFrame, at_once: int = 1000) -> DataFrame:
+    """Result size and delivery mode of every valid request, ``at_once`` of them in one scan of the table."""
+    nothing = table.sparkSession.createDataFrame([], "request_id long, total_rows long")
+    sizes = reduce(DataFrame.union, (count_results(table, block) for block in valid_requests(requests, table, at_once)), nothing)
     batched = F.col("total_rows") > INLINE_ROW_LIMIT
     return sizes.select(
         "request_id", "total_rows",
@@ -272,13 +233,6 @@ def execute_requests(table: DataFrame, requests: DataFrame, chunk: int = 16) ->
         .alias("total_batches"))
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def query_request_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return execute_requests(_purchases(spark, tables_dir),
                             load_table(spark, tables_dir, "query_requests"))
@@ -286,29 +240,28 @@ def query_request_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- delivery ---------------------------------------------------------------------
 
-def deliver_requests(table: DataFrame, requests: DataFrame, path: str, at_once: int = 8) -> DataFrame:
+def deliver_requests(table: DataFrame, requests: DataFrame, path: str, at_once: int = 1000) -> DataFrame:
     """Deliver the rows of every valid request below ``path`` and read them back.
 
-    Columns: request_id, position, batch_index, row.  A request that fails
-    is logged and has no rows; the others go on.
+    Columns: request_id, position, batch_index, row.  ``at_once`` requests
+    share the scans of the table.  Where that fails, each half is tried by
+    itself, until the request at fault stands alone: it is logged and has no
+    rows, and the others go on.
     """
     spark = table.sparkSession
-    valid = validate_requests(requests, table.schema).where("valid").select("request_id") \
-        .join(requests.select("request_id", "request"), "request_id").distinct()
+    schema = "request_id long, position long, batch_index int, row string"
+    places = itertools.count()
 
-    def deliver(number: int, row: Row) -> bool:
+    def deliver(block: list[tuple[int, QueryRequest]]) -> bool:
         try:
-            # the number keeps requests that share an id apart
-            delivery.deliver_result(table, parse_request(row.request), path, f"delivery={number}/request_id={row.request_id}")
-            return True
+            return delivery.deliver_results(table, block, path, next(places))
         except (RequestError, PySparkException, Py4JJavaError) as error:
-            log.warning("request %s failed: %s", row.request_id, error)
-            return False
+            if len(block) == 1:
+                log.warning("request %s failed: %s", block[0][0], error)
+                return False
+            return any([deliver(block[:len(block) // 2]), deliver(block[len(block) // 2:])])
 
-    with ThreadPoolExecutor(at_once) as pool:
-        delivered = list(pool.map(deliver, itertools.count(), valid.toLocalIterator()))
-    schema = "request_id bigint, position bigint, batch_index int, row string"
-    if not any(delivered):
+    if not any([deliver(block) for block in valid_requests(requests, table, at_once)]):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/rows").select("request_id", "position", "batch_index", "row")
 

@@ -119,6 +119,16 @@ def test_delivered_rows_follow_each_request(spark, tmp_path):
     assert [tuple(r) for r in spark.read.json(f"{tmp_path}/complete").select("request_id", "total_rows", "total_batches").collect()] == [(3, 1100, 3)]
 
 
+def test_one_failing_request_stops_no_other(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a"), (2, "b")], "id int, kind string")
+    asked = [(1, {"select": [{"column": "kind", "aggregation": "sum"}]}), (2, {"select": [{"column": "id"}]}),  # letters have no sum
+             (3, {"select": [{"column": "id", "aggregation": "sum"}]}), (4, {"select": [{"column": "*", "aggregation": "count", "as": "n"}],
+                                                                              "filters": [{"column": "id", "operator": ">", "value": 2}]})]
+    requests = spark.createDataFrame([(k, json.dumps(r)) for k, r in asked], "request_id bigint, request string")
+    found = {(r.request_id, r.row) for r in rq.deliver_requests(table, requests, str(tmp_path)).collect()}
+    assert found == {(2, '{"id":1}'), (2, '{"id":2}'), (3, '{"id":3}'), (4, '{"n":0}')}
+
+
 def test_delivered_rows_are_as_many_as_requests_report(spark, sf001):
     delivered = {r.request_id: r["count"] for r in rq.request_result_rows(spark, sf001).groupBy("request_id").count().collect()}
     assert delivered == {r.request_id: r.total_rows for r in rq.query_request_execution(spark, sf001).collect() if r.total_rows}
