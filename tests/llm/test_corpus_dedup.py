@@ -220,3 +220,9 @@ def test_classifier_on_held_out_texts(spark, monkeypatch):
     one = toxicity.train_on_labels(docs, docs.select("doc_id", F.lit(1).alias("toxic")))  # nothing to tell apart
     assert docs.select(toxicity.score_with(one)("text").alias("s")).where("s < 0.7").count() == 202
     assert docs.limit(0).select(toxicity.score_with(one)("text")).count() == 0
+
+
+def test_neighbouring_words_are_counted_in_all_documents(spark):
+    docs = spark.createDataFrame([(k, "red green blue") for k in range(40)], "doc_id long, text string").repartition(3)
+    counts = lines.neighbour_counts(docs, width=2, least_words=1)
+    assert sorted(counts[counts > 0]) == [40, 40]
