@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from quarry.llm import components, katz, lines, shingles, substrings, suffixes, toxicity
+from quarry.session import save_table
 
 SCHEMA = "doc_id long, text string, row string, n long, key string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -226,3 +228,15 @@ def test_neighbouring_words_are_counted_in_all_documents(spark):
     docs = spark.createDataFrame([(k, "red green blue") for k in range(40)], "doc_id long, text string").repartition(3)
     counts = lines.neighbour_counts(docs, width=2, least_words=1)
     assert sorted(counts[counts > 0]) == [40, 40]
+
+
+def test_saved_tables_leave_no_shuffle_files(spark, scratch):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    before = shuffled()
+    saved = save_table(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), f"{scratch}/saved")
+    assert not shuffled() - before
+    assert saved.count() == 7
