@@ -240,3 +240,8 @@ def test_saved_tables_leave_no_shuffle_files(spark, scratch):
     saved = save_table(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), f"{scratch}/saved")
     assert not shuffled() - before
     assert saved.count() == 7
+
+
+def test_stretches_are_gone_when_texts_are_shuffled(spark):
+    plan = substrings.remove_repeated_strings(frame(spark, corpus()))._jdf.queryExecution().toString()
+    assert "FlatMapGroupsInArrow" not in plan
