@@ -7,7 +7,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
+from quarry.operators import changes
 from quarry.plans import cdc
+from quarry.session import session_setting
 from quarry.streaming.landing import land_batch, land_records, read_landed
 from quarry.streaming.replication import (
     CheckpointMismatchError, ReplicationJob, change_record_schema, file_change_stream)
@@ -119,6 +121,15 @@ def test_reads_after_a_fold_open_only_later_log_files(spark, scratch, sf0001):
     assert maintenance.fold("crm.customers") == 2 == maintenance.fold("crm.customers")
 
 
+def test_records_of_one_file_are_parsed_by_all_tasks(spark, scratch, sf0001, monkeypatch):
+    parse, partitions = changes.parse_changes, []
+    monkeypatch.setattr(changes, "parse_changes", lambda records: partitions.append(records.rdd.getNumPartitions()) or parse(records))
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ReplicationJob(spark, f"{scratch}/store", f"{sf0001}/connections.parquet") \
+            .process_batch(spark.read.parquet(f"{sf0001}/change_records.parquet").coalesce(1), 0)
+    assert partitions == [8]
+
+
 def test_rebuild_after_a_fold_sees_later_changes(spark, scratch, sf0001):
     records = spark.read.parquet(f"{sf0001}/change_records.parquet")
     day = F.to_date("timestamp") < "2026-03-20"
