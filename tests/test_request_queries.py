@@ -149,3 +149,20 @@ def test_odd_comparisons_match_nothing_and_stop_no_other_request(spark, tmp_path
     assert delivered == {k: n for k, n in expected.items() if n}
     none = {r.request_id: r.total_rows for r in rq.execute_requests(table.limit(0), requests).collect()}
     assert none == {k: int(k == 99) for k in expected}
+
+
+def test_requests_are_counted_without_a_copy_of_the_rows_for_each(spark, capsys):
+    table = spark.createDataFrame([(k, None if k % 5 == 0 else k % 7, "ab"[k % 2]) for k in range(600)], "id int, size int, kind string")
+    groups = {(): 1, ("size",): 8, ("kind",): 2, ("kind", "size"): 16, ("id",): 600}
+    asked, expected = [], {}
+    for k in range(60):
+        keys, least = list(groups)[k % 5], 600 if k % 11 == 0 else 0
+        asked.append((k, json.dumps({"select": [{"column": "*", "aggregation": "count", "as": "n"}], "groupBy": keys,
+                                     "filters": [{"column": "id", "operator": ">=", "value": least}]})))
+        expected[k] = groups[keys] if not least or not keys else 0
+        asked.append((k + 100, json.dumps({"select": [{"column": "id"}], "filters": [{"column": "id", "operator": "<", "value": str(k)}]})))
+        expected[k + 100] = k
+    sizes = rq.execute_requests(table, spark.createDataFrame(asked, "request_id bigint, request string"))
+    assert {r.request_id: r.total_rows for r in sizes.collect()} == expected
+    sizes.explain()
+    assert "Generate" not in capsys.readouterr().out
