@@ -200,3 +200,20 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch, sf0001):
     records = spark.read.parquet(f"{sf0001}/change_records.parquet")
     records.repartition(3).write.parquet(f"{scratch}/change_records.parquet")
     assert change_record_landing(spark, scratch).count() == change_record_landing(spark, sf0001).count() > 0
+
+
+def test_tasks_grow_in_number_with_a_batch(spark, scratch, sf001, monkeypatch):
+    seen = []
+
+    class Recording(ReplicationJob):
+        def apply_batch(self, batch, batch_id):
+            seen.append(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            super().apply_batch(batch, batch_id)
+
+    records = spark.read.parquet(f"{sf001}/change_records.parquet")
+    monkeypatch.setattr("quarry.streaming.replication.RECORDS_PER_TASK", records.count() // 20)
+    before, job = spark.conf.get("spark.sql.shuffle.partitions"), Recording(spark, f"{scratch}/store", f"{sf001}/connections.parquet")
+    job.process_batch(records, 0)
+    job.process_batch(records.limit(10), 1)
+    assert seen[0] >= 20 and seen[1] == int(before) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same(job.store.current_rows(), duck(sf001), cdc.LIVE_REPLICA_KEYS_SQL)
