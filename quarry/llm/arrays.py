@@ -35,6 +35,12 @@ def slices(offsets: np.ndarray, most: int):
         first = last
 
 
+def in_parts(batch: pa.RecordBatch, most: int = 1 << 21):
+    """The rows of ``batch`` in parts with at most ``most`` bytes in the column text, so that arrays made of one stay small."""
+    for first, last in slices(text_bytes(batch.column("text"))[1], most):
+        yield batch.slice(first, last - first)
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of BASE and of its inverse modulo 2**64."""
     up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
@@ -61,8 +67,8 @@ def byte_values(lower: bool) -> np.ndarray:
 class WordHasher:
     """Hashes the white-space separated words of texts, A-Z read as a-z."""
 
-    def __init__(self, most: int = 1 << 21, prefixes: tuple[int, ...] = ()):
-        """prefixes: numbers of bytes; each word's beginnings of those lengths are hashed too."""
+    def __init__(self, most: int = 1 << 18, prefixes: tuple[int, ...] = ()):
+        """most: bytes of text that are hashed at once; prefixes: numbers of bytes, each word's beginnings of those lengths are hashed too."""
         self.most, self.prefixes = most, prefixes
         self.values = byte_values(lower=True)
         self.up, self.down = powers(most + 1)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import WordHasher, as_rows, mix, pack, pack_sorted, parcels, unpack, unpack_sorted
+from quarry.llm.arrays import WordHasher, as_rows, in_parts, mix, pack, pack_sorted, parcels, slices, text_bytes, unpack, unpack_sorted
 from quarry.llm.components import connected_components
 from quarry.session import new_work_dir, save_table, ship_library
 
@@ -32,24 +32,27 @@ COUNTED_BITS = 40
 LONG_LIST = 16
 #: Columns of 64 bits that hold a set's parity sketch.
 SKETCH = ("b0", "b1", "b2", "b3")
+#: Bytes of text whose shingles are hashed together, so that a task's memory stays small.
+HASHED_BYTES = 1 << 20
 
 
 def shingle_sets(hasher: WordHasher, texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending; a text with fewer words is one shingle, without words none."""
-    words, bounds = hasher(texts)
-    n = max(0, len(words) - width + 1)
-    rolled = np.zeros(n, np.uint64)
-    for k in range(width):
-        rolled = mix(rolled + words[k:k + n])
     sets = []
-    for a, b in zip(bounds, bounds[1:]):
-        if b - a >= width:
-            sets.append(np.unique(rolled[a:b - width + 1]))
-        else:
-            whole = np.full(min(b - a, 1), b - a, np.uint64)
-            for word in words[a:b]:
-                whole = mix(whole * np.uint64(31) + word)
-            sets.append(whole)
+    for first, last in slices(text_bytes(texts)[1], HASHED_BYTES):
+        words, bounds = hasher(texts.slice(first, last - first))
+        n = max(0, len(words) - width + 1)
+        rolled = np.zeros(n, np.uint64)
+        for k in range(width):
+            rolled = mix(rolled + words[k:k + n])
+        for a, b in zip(bounds, bounds[1:]):
+            if b - a >= width:
+                sets.append(np.unique(rolled[a:b - width + 1]))
+            else:
+                whole = np.full(min(b - a, 1), b - a, np.uint64)
+                for word in words[a:b]:
+                    whole = mix(whole * np.uint64(31) + word)
+                sets.append(whole)
     return sets
 
 
@@ -181,7 +184,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     def sizes(batches):
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole)):
             sets = shingle_sets(hasher, batch.column("text"), width)
             of = lambda salt: pa.array([int(mix(s + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -190,7 +193,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     def as_sets(batches):
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole)):
             sets = shingle_sets(hasher, batch.column("text"), width)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(close_set, sets), pa.binary())], ["doc_id", "shingles"])
 

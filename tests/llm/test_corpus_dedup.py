@@ -245,3 +245,23 @@ def test_saved_tables_leave_no_shuffle_files(spark, scratch):
 def test_stretches_are_gone_when_texts_are_shuffled(spark):
     plan = substrings.remove_repeated_strings(frame(spark, corpus()))._jdf.queryExecution().toString()
     assert "FlatMapGroupsInArrow" not in plan
+
+
+def peak_bytes(job) -> int:
+    """The most memory that ``job`` holds at once."""
+    import tracemalloc
+
+    tracemalloc.start()
+    job()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_shingles_of_many_texts_are_hashed_in_parts(monkeypatch):
+    texts = pa.array([" ".join(f"w{(k * j) % 997}" for j in range(300)) for k in range(3000)] + [None, "", "one two"])
+    found = shingles.shingle_sets(shingles.WordHasher(), texts, 5)
+    held = sum(s.nbytes for s in found)
+    assert peak_bytes(lambda: shingles.shingle_sets(shingles.WordHasher(), texts, 5)) < held + 40_000_000
+    monkeypatch.setattr(shingles, "HASHED_BYTES", 1000)
+    assert all(np.array_equal(a, b) for a, b in zip(found, shingles.shingle_sets(shingles.WordHasher(), texts, 5), strict=True))
