@@ -265,3 +265,10 @@ def test_shingles_of_many_texts_are_hashed_in_parts(monkeypatch):
     assert peak_bytes(lambda: shingles.shingle_sets(shingles.WordHasher(), texts, 5)) < held + 40_000_000
     monkeypatch.setattr(shingles, "HASHED_BYTES", 1000)
     assert all(np.array_equal(a, b) for a, b in zip(found, shingles.shingle_sets(shingles.WordHasher(), texts, 5), strict=True))
+
+
+def test_training_texts_are_scored_in_parts():
+    """Invented words; every other text counts as toxic."""
+    texts = pa.array([" ".join(f"{'bad' if k % 2 else 'good'}{(k * j) % 997}" for j in range(600)) for k in range(2000)])
+    labels = np.arange(2000) % 2
+    assert peak_bytes(lambda: toxicity.train(texts, labels, ["xx"] * 2000, epochs=1, steps=10)) < 130_000_000
