@@ -10,6 +10,7 @@ from compare import assert_same, duck
 from quarry.operators import changes
 from quarry.plans import cdc
 from quarry.session import session_setting
+from quarry.streaming import replication
 from quarry.streaming.landing import land_batch, land_records, read_landed
 from quarry.streaming.replication import (
     CheckpointMismatchError, ReplicationJob, change_record_schema, file_change_stream)
@@ -217,3 +218,15 @@ def test_tasks_grow_in_number_with_a_batch(spark, scratch, sf001, monkeypatch):
     job.process_batch(records.limit(10), 1)
     assert seen[0] >= 20 and seen[1] == int(before) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same(job.store.current_rows(), duck(sf001), cdc.LIVE_REPLICA_KEYS_SQL)
+
+
+def test_tasks_of_folds_and_reads_grow_with_the_log(spark, scratch, sf0001, monkeypatch):
+    stage(spark, sf0001, f"{scratch}/src", files=2)
+    job = ReplicationJob(spark, f"{scratch}/store", f"{sf0001}/connections.parquet")
+    job.run(stream(spark, sf0001, f"{scratch}/src"), f"{scratch}/ck")
+    before = sorted(map(str, job.store.read("crm.customers").collect()))
+    entries = job.store.entries("crm.customers").count()
+    monkeypatch.setattr(replication, "ENTRIES_PER_TASK", entries // 20)
+    job.store.fold("crm.customers")
+    after = job.store.read("crm.customers")
+    assert after.rdd.getNumPartitions() > 8 and sorted(map(str, after.collect())) == before
