@@ -158,6 +158,18 @@ def unpack_sorted(blob: bytes) -> np.ndarray:
     return np.cumsum(unpack(blob, "<u8"), dtype=np.uint64)
 
 
+def pack_repeated(values: np.ndarray) -> bytes:
+    """Pack a uint64 array in which values recur: the distinct ones, and where each entry stands among them."""
+    distinct, at = np.unique(values, return_inverse=True)
+    head = pack_sorted(distinct)
+    return np.array([len(head)], "<u8").tobytes() + head + pack(at.astype("<u4"))
+
+
+def unpack_repeated(blob: bytes) -> np.ndarray:
+    middle = 8 + int(np.frombuffer(blob, "<u8", 1)[0])
+    return unpack_sorted(blob[8:middle])[unpack(blob[middle:], "<u4")]
+
+
 def press(data: np.ndarray) -> bytes:
     """Bytes compressed with zstandard, as frames that know their size."""
     return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(data))

@@ -27,14 +27,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import WordHasher, as_rows, mix, pack, pack_sorted, parcels, unpack, unpack_sorted
-from quarry.session import new_work_dir, ship_library
+from quarry.llm.arrays import WordHasher, as_rows, in_parts, mix, pack, pack_repeated, pack_sorted, parcels, unpack, unpack_repeated, unpack_sorted
+from quarry.session import new_work_dir, remove_table, save_table, ship_library
 
 #: Every task knows the words from this share of all tokens.
 FREQUENT = 2.0 ** -16
 HEAD = 256
 #: Shards of the tables at least, and documents scored at once at most, so that either fits a task's memory.
 LEAST_SHARDS, MOST_DOCS = 64, 2000
+#: Bytes of text whose words and pairs are counted together.
+COUNTED_BYTES = 1 << 23
 #: Highest count that is discounted.
 LAST = 5
 #: Stands for the end of a text among the word hashes.
@@ -131,7 +133,7 @@ def pairs_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def opened(blob: bytes, column: str) -> np.ndarray:
     """A packed column of a table of pairs, whose rows are ordered by first words, as these shrink most."""
-    return unpack_sorted(blob) if column == "first" else unpack(blob, "<u8")
+    return {"first": unpack_sorted, "second": unpack_repeated}.get(column, lambda b: unpack(b, "<u8"))(blob)
 
 
 def joined(group: pa.Table, column: str) -> np.ndarray:
@@ -142,7 +144,7 @@ def count_words(docs: DataFrame, n_shards: int, path: str) -> DataFrame:
     """Count the words of all documents into a table with a row for each shard."""
     def count(batches):
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, COUNTED_BYTES)):
             keys, counts = np.unique(tokens_of(hasher, batch.column("text"))[0], return_counts=True)
             yield as_rows([(k, pack_sorted(keys[at]), pack(counts[at].astype("<u8"))) for k, at in parcels(keys, n_shards)], names, types)
 
@@ -152,9 +154,7 @@ def count_words(docs: DataFrame, n_shards: int, path: str) -> DataFrame:
         return pa.Table.from_batches([as_rows([(group.column("shard")[0].as_py(), pack_sorted(keys), pack(counts))], names, types)])
 
     names, types = ["shard", "keys", "counts"], [pa.int32(), pa.binary(), pa.binary()]
-    docs.select("text").mapInArrow(count, COUNT_SCHEMA).groupBy("shard").applyInArrow(add_up, COUNT_SCHEMA) \
-        .write.option("compression", "none").parquet(path)
-    return docs.sparkSession.read.schema(COUNT_SCHEMA).parquet(path)
+    return save_table(docs.select("text").mapInArrow(count, COUNT_SCHEMA).groupBy("shard").applyInArrow(add_up, COUNT_SCHEMA), path)
 
 
 def count_pairs(docs: DataFrame, words: DataFrame, model: Model, n_shards: int, path: str) -> DataFrame:
@@ -163,13 +163,13 @@ def count_pairs(docs: DataFrame, words: DataFrame, model: Model, n_shards: int,
 
     def count(batches):
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, COUNTED_BYTES)):
             second, bounds = tokens_of(hasher, batch.column("text"))
             first = before(second, bounds)
             pairs, at, counts = np.unique(pairs_of(first, second), return_index=True, return_counts=True)
             order = np.argsort(first[at])
             first, second, pairs, counts = first[at][order], second[at][order], pairs[order], counts[order]
-            yield as_rows([(k, pack_sorted(first[at]), pack(second[at]), pack(counts[at].astype("<u8")), None)
+            yield as_rows([(k, pack_sorted(first[at]), pack_repeated(second[at]), pack(counts[at].astype("<u8")), None)
                            for k, at in parcels(model.route(second, pairs), n_shards)], names, types)
 
     def add_up(group: pa.Table, table: pa.Table) -> pa.Table:
@@ -185,11 +185,10 @@ def count_pairs(docs: DataFrame, words: DataFrame, model: Model, n_shards: int,
         if len(table):
             keys, known = unpack_sorted(table.column("keys")[0].as_py()), joined(table, "counts")
             own[place == 0] = known[np.searchsorted(keys, second[place == 0])]
-        return pa.Table.from_batches([as_rows([(group.column("shard")[0].as_py(), pack_sorted(first), *map(pack, (second, counts, own)))], names, types)])
+        return pa.Table.from_batches([as_rows([(group.column("shard")[0].as_py(), pack_sorted(first), pack_repeated(second), pack(counts), pack(own))], names, types)])
 
-    docs.select("text").mapInArrow(count, PAIR_SCHEMA).groupBy("shard").cogroup(words.groupBy("shard")) \
-        .applyInArrow(add_up, PAIR_SCHEMA).write.option("compression", "none").parquet(path)
-    return docs.sparkSession.read.schema(PAIR_SCHEMA).parquet(path)
+    return save_table(docs.select("text").mapInArrow(count, PAIR_SCHEMA).groupBy("shard").cogroup(words.groupBy("shard"))
+                      .applyInArrow(add_up, PAIR_SCHEMA), path)
 
 
 def of_counts(table: DataFrame) -> tuple[np.ndarray, int, int]:
@@ -255,7 +254,8 @@ def score_pairs(pairs: DataFrame, model: Model, n_shards: int, path: str) -> Dat
         for batch in batches:
             for row in range(batch.num_rows):
                 own = [opened(batch.column(c)[row].as_py(), c) for c in names[1:]]
-                yield as_rows([(k, pack_sorted(own[0][at]), *(pack(x[at]) for x in own[1:])) for k, at in parcels(model.route(own[0], pairs_of(*own[:2])), n_shards)], names, types)
+                yield as_rows([(k, pack_sorted(own[0][at]), pack_repeated(own[1][at]), *(pack(x[at]) for x in own[2:]))
+                               for k, at in parcels(model.route(own[0], pairs_of(*own[:2])), n_shards)], names, types)
 
     def score(group: pa.Table) -> pa.Table:
         first, second, counts, seconds = (joined(group, c) for c in names[1:])
@@ -275,9 +275,7 @@ def score_pairs(pairs: DataFrame, model: Model, n_shards: int, path: str) -> Dat
              (WORDS, shard, pack_sorted(contexts[rare]), None, backoff[rare].tobytes())],
             ["kind", "shard", "keys", "counts", "scores"], [pa.int32(), pa.int32(), *[pa.binary()] * 3])])
 
-    pairs.mapInArrow(send, PAIR_SCHEMA).groupBy("shard").applyInArrow(score, SCORE_SCHEMA) \
-        .write.option("compression", "none").parquet(path)
-    return pairs.sparkSession.read.schema(SCORE_SCHEMA).parquet(path)
+    return save_table(pairs.mapInArrow(send, PAIR_SCHEMA).groupBy("shard").applyInArrow(score, SCORE_SCHEMA), path)
 
 
 def add_head(model: Model, scores: DataFrame) -> None:
@@ -307,6 +305,7 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     pairs = count_pairs(texts, words, model, n_shards, f"{path}/pairs")
     add_backoff(model, pairs)
     scores = score_pairs(pairs, model, n_shards, f"{path}/scores")
+    remove_table(texts.sparkSession, f"{path}/pairs")  # as large as the scores, and read no more
     add_head(model, scores)
     return model, scores.union(words.select(F.lit(WORDS), "shard", "keys", "counts", F.lit(None).cast("binary")))
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from quarry.llm import components, katz, lines, shingles, substrings, suffixes, toxicity
-from quarry.session import save_table
+from quarry.session import remove_table, save_table
 
 SCHEMA = "doc_id long, text string, row string, n long, key string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -247,6 +247,14 @@ def test_stretches_are_gone_when_texts_are_shuffled(spark):
     assert "FlatMapGroupsInArrow" not in plan
 
 
+def test_backoff_model_keeps_no_table_of_pair_counts(spark):
+    model, tables = katz.fit(frame(spark, corpus()).select("text"))
+    folder = Path(tables.inputFiles()[0].removeprefix("file://")).parent.parent
+    assert {p.name for p in folder.iterdir()} == {"words", "scores"}
+    with pytest.raises(ValueError):
+        remove_table(spark, f"{folder}/words/part")
+
+
 def peak_bytes(job) -> int:
     """The most memory that ``job`` holds at once."""
     import tracemalloc
