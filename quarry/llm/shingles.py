@@ -34,6 +34,8 @@ LONG_LIST = 16
 SKETCH = ("b0", "b1", "b2", "b3")
 #: Bytes of text whose shingles are hashed together, so that a task's memory stays small.
 HASHED_BYTES = 1 << 20
+#: Bytes of text whose shingles are counted or listed together.
+LISTED_BYTES = 1 << 23
 
 
 def shingle_sets(hasher: WordHasher, texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -78,7 +80,7 @@ def frequent_shingles(docs: DataFrame, width: int, n_shards: int) -> tuple[np.nd
 
     def count(batches):
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, LISTED_BYTES)):
             every = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(hasher, batch.column("text"), width)])
             keys, counts = np.unique(every >> drop, return_counts=True)
             yield as_rows([(k, pack_sorted(keys[at]), pack(counts[at].astype("<u4"))) for k, at in parcels(keys, n_shards)],
@@ -109,7 +111,7 @@ def shared_lists(firsts: DataFrame, width: int, percent: int, n_shards: int) ->
 
     def post(batches):
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, LISTED_BYTES)):
             sets, ids = shingle_sets(hasher, batch.column("text"), width), batch.column("doc_id").to_numpy()
             posted = []
             for own in sets:

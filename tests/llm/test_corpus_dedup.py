@@ -247,6 +247,13 @@ def test_stretches_are_gone_when_texts_are_shuffled(spark):
     assert "FlatMapGroupsInArrow" not in plan
 
 
+def test_shingles_are_listed_in_parts(spark, monkeypatch):
+    docs = frame(spark, corpus()).where("doc_id is not null")
+    found = {tuple(r) for r in shingles.shared_lists(docs, 5, 80, 4).collect()}
+    monkeypatch.setattr(shingles, "LISTED_BYTES", 500)
+    assert found and found == {tuple(r) for r in shingles.shared_lists(docs, 5, 80, 4).collect()}
+
+
 def test_backoff_model_keeps_no_table_of_pair_counts(spark):
     model, tables = katz.fit(frame(spark, corpus()).select("text"))
     folder = Path(tables.inputFiles()[0].removeprefix("file://")).parent.parent
