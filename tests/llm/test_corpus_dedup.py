@@ -247,6 +247,25 @@ def test_stretches_are_gone_when_texts_are_shuffled(spark):
     assert "FlatMapGroupsInArrow" not in plan
 
 
+def test_only_different_stretches_send_their_text(spark):
+    """Invented texts: two equal ones, and two that differ after a shared beginning."""
+    random.seed(2)
+    same, shared, *ends = ("".join(random.choices("abcdefgh ", k=400)) for _ in range(4))
+    frames = (spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(2)
+              for texts in ([same, same], [shared + ends[0], shared + ends[1]]))
+    equal, mixed = (tuple(np.unpackbits(b).sum() for b in substrings.shared_cells(docs, 50, 20, 4)) for docs in frames)
+    assert equal[0] > 10 and equal[1] == 0
+    assert mixed[0] > 10 and 0 < mixed[1] < 4
+
+
+def test_hashes_of_single_documents_are_not_marked(spark):
+    """Invented texts without a common string; their hashes crowd a small bitmap."""
+    random.seed(3)
+    docs = spark.createDataFrame([(k, "".join(random.choices("abcdefgh ", k=2000))) for k in range(40)], "doc_id long, text string")
+    several, different = substrings.shared_cells(docs, 50, 14, 4)
+    assert not several.any() and not different.any()
+
+
 def test_shingles_are_listed_in_parts(spark, monkeypatch):
     docs = frame(spark, corpus()).where("doc_id is not null")
     found = {tuple(r) for r in shingles.shared_lists(docs, 5, 80, 4).collect()}
